@@ -1,0 +1,20 @@
+"""Guarded broadcast of dimension tables.
+
+A dimension is broadcast only after its row count is checked against a bound;
+beyond the bound the join is left to Spark (sort-merge, or a broadcast that
+AQE chooses from runtime statistics). The count reads only the dimension.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) that is broadcast to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

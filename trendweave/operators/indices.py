@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,6 +141,9 @@ def run_ticket_routine(enriched: DataFrame, country: str, min_date, tag_filter:
         base = base.where(tag_filter)
     c = (base.groupBy("tag_id", "tag", "region_code", month_start("status_new_at").alias("date"))
          .agg(F.count("*").alias("c")))
+    # The count table is small (tags x regions x months) and feeds all four
+    # kinds; keep it so the ticket scan and dedup shuffle run once.
+    c = c.persist(StorageLevel.MEMORY_AND_DISK)
     reg = c.where(F.col("region_code").isNotNull())
     regional = reg.select("tag_id", "tag", "region_code", F.lit("regional").alias("kind"), "date",
                           scaled("c", ["tag_id", "region_code"]).alias("value"))
@@ -157,7 +161,8 @@ def run_ticket_routine(enriched: DataFrame, country: str, min_date, tag_filter:
     adjusted = (regional.join(weights, ["tag_id", "region_code"])
                 .select("tag_id", "tag", "region_code", F.lit("adjusted").alias("kind"), "date",
                         (F.col("value") * F.col("w") / F.lit(100.0)).alias("value")))
-    return regional.unionByName(national).unionByName(geo).unionByName(adjusted)
+    # Reports read the routine many times; keep its (small) result.
+    return regional.unionByName(national).unionByName(geo).unionByName(adjusted).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def seasonality(index: DataFrame, key: str = "tag_id", value: str = "index", date: str = "date") -> DataFrame:
@@ -174,3 +179,14 @@ def seasonality(index: DataFrame, key: str = "tag_id", value: str = "index", dat
     return g.select(key, "year", F.col("hi.m").alias("max_month"), F.col("lo.m").alias("min_month"),
                     mx.alias("max"), mn.alias("min"),
                     F.when(mn == 0, mx).otherwise(F.try_divide(mx, mn)).alias("ratio"))
+
+
+def assign_categories(df: DataFrame, tag_col: str, categories: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each row of a category's tags once per category (name terms, ignoring case).
+
+    Rows of tags in no category are dropped. Categories are expressions, so no
+    join or shuffle is needed.
+    """
+    labels = F.array(*[F.when(contains_any_ci(tag_col, terms), F.lit(cat)) for cat, terms in categories.items()])
+    return (df.withColumn("category", F.explode(F.filter(labels, lambda x: x.isNotNull())))
+            .select("category", *df.columns))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trendweave.functions.calendar import calendar_columns
 from trendweave.functions.numeric import coerce_numeric
+from trendweave.operators.dims import broadcast_if_small
 from trendweave.functions.text import classify_text, contains_any_ci, contains_any_ci_ai, merge_labels
 
 TICKET_COLUMNS = ["ticket_id", "status_new_at", "tag_id", "locality_id", "fields", "country", "loaded_at"]
@@ -54,8 +55,8 @@ def enrich_tickets(tickets: DataFrame, tags: DataFrame, regions: DataFrame) -> D
     """
     t = tags.select("tag_id", F.col("name").alias("tag"), F.col("country").alias("tag_country"),
                     F.lit(True).alias("tag_known"))
-    return (tickets.join(t, "tag_id", "left")
-            .join(regions, "locality_id", "left")
+    return (tickets.join(broadcast_if_small(t), "tag_id", "left")
+            .join(broadcast_if_small(regions), "locality_id", "left")
             .withColumn("tag_known", F.coalesce("tag_known", F.lit(False))))
 
 

@@ -1,0 +1,68 @@
+"""A keyed table kept as immutable Parquet versions plus a commit log.
+
+Every commit writes a complete new version folder and then a small commit
+file naming the version and the last applied batch. Readers only trust
+committed versions, so a job that dies mid-write leaves the previous state
+intact, and a restart resumes after the last committed batch. The folder
+must be on a shared file system (for example below ``spark.checkpoint.dir``).
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class KeyedTable:
+    """Versioned table at ``path`` with commit files in ``path/_commits``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.path).getFileSystem(self._conf)
+
+    def _commits(self) -> list[dict]:
+        d = self._Path(f"{self.path}/_commits")
+        if not self._fs.exists(d):
+            return []
+        out = []
+        for st in self._fs.listStatus(d):
+            name = st.getPath().getName()
+            if name.endswith(".json"):
+                stream = self._fs.open(st.getPath())
+                try:
+                    data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+                finally:
+                    stream.close()
+                out.append(json.loads(data.decode("utf-8")))
+        return sorted(out, key=lambda c: c["version"])
+
+    def last_commit(self) -> dict | None:
+        """The latest commit record ({"version", "batch"}) or None."""
+        commits = self._commits()
+        return commits[-1] if commits else None
+
+    def read(self) -> DataFrame:
+        """The latest committed version (empty before the first commit)."""
+        c = self.last_commit()
+        if c is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={c['version']:08d}")
+
+    def commit(self, df: DataFrame, batch) -> dict:
+        """Write ``df`` as the next version and record ``batch`` as applied."""
+        c = self.last_commit()
+        version = 1 if c is None else c["version"] + 1
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version:08d}")
+        record = {"version": version, "batch": batch}
+        tmp = self._Path(f"{self.path}/_commits/.{version:08d}.json.tmp")
+        out = self._fs.create(tmp, True)
+        out.write(bytearray(json.dumps(record).encode("utf-8")))
+        out.close()
+        self._fs.rename(tmp, self._Path(f"{self.path}/_commits/{version:08d}.json"))
+        return record

@@ -158,3 +158,11 @@ def drop_labels(df: DataFrame, column: str, labels: DataFrame | Sequence[str]) -
         return (df.join(F.broadcast(lab.withColumn("_hit", F.lit(True))), F.col(column) == F.col("_lab"), "left")
                 .where(F.col("_hit").isNull()).select(*df.columns))
     return df.where(F.col(column).isNull() | ~F.col(column).isin(list(labels)))
+
+
+def check_separator(headers: DataFrame, sep: str, expected_count: int) -> DataFrame:
+    """Per file: how many fields its header splits into with ``sep``, and whether that
+    reaches ``expected_count``. ``headers`` has ``file`` and the raw ``header`` line."""
+    n = F.size(F.split("header", "\\" + sep if sep in ".|^$*+?()[]{}\\" else sep, -1))
+    return headers.select("file", F.lit(sep).alias("separator"), n.alias("n_fields"),
+                          (n >= expected_count).alias("ok"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.functions.numeric import round_half_even
+from trendweave.operators.dims import broadcast_if_small
 
 
 def regional_coverage(routine: DataFrame) -> DataFrame:
@@ -38,32 +39,34 @@ def chart_base(routine: DataFrame, geo_areas: DataFrame, country: str, min_regio
     series (flag 1). Years before ``min_year`` are dropped before any scaling.
     A region of the country without an adjusted series gets a null value in
     every month the tag has. Only tags with ``min_regions`` adjusted regions count.
+
+    The rows are hash-partitioned by tag once; every later grouping and window
+    includes the tag, so Spark reuses that partitioning instead of shuffling.
     """
-    tags_ok = filter_tags_by_coverage(routine, min_regions).select("tag_id")
-    r = (routine.join(tags_ok, "tag_id", "left_semi")
-         .where(F.col("kind").isin("adjusted", "national") & (F.year("date") >= min_year)))
+    by_tag = Window.partitionBy("tag_id")
+    r = (routine.where(F.col("kind").isin("adjusted", "national")).repartition("tag_id")
+         .withColumn("_n", F.size(F.collect_set(F.when(F.col("kind") == "adjusted", F.col("region_code"))).over(by_tag)))
+         .where((F.col("_n") >= min_regions) & (F.year("date") >= min_year)))
     monthly = (r.groupBy("tag_id", "tag", "kind", "region_code", F.year("date").alias("Year"),
                          (F.month("date") - 1).alias("Month"))
                .agg((F.avg("value") / F.lit(100.0)).alias("x")))
     areas = geo_areas.where(F.col("country") == country)
-    nation = areas.where("is_national").select("country", F.col("name_en").alias("nation_en"))
-    regions = areas.where(~F.col("is_national")).select(F.col("code").alias("region_code"), F.col("name_en").alias("REGION"))
-    regional = (monthly.where(F.col("kind") == "adjusted").join(regions, "region_code")
-                .select("tag_id", "tag", "REGION", "Year", "Month", "x", F.lit(0).alias("Country_chosen")))
-    national = (monthly.where(F.col("kind") == "national").withColumn("country", F.lit(country)).join(nation, "country")
-                .select("tag_id", "tag", F.col("nation_en").alias("REGION"), "Year", "Month", "x",
-                        F.lit(1).alias("Country_chosen")))
-    months = monthly.select("tag_id", "tag", "Year", "Month").distinct()
-    present = regional.select("tag_id", "REGION").distinct()
-    tag_list = months.select("tag_id", "tag").distinct().withColumn("country", F.lit(country))
-    all_pairs = tag_list.join(areas.where(~F.col("is_national")).select("country", F.col("name_en").alias("REGION")),
-                              "country")
-    missing = (all_pairs.join(present, ["tag_id", "REGION"], "left_anti")
-               .join(months, ["tag_id", "tag"])
-               .select("tag_id", "tag", "REGION", "Year", "Month", F.lit(None).cast("double").alias("x"),
-                       F.lit(0).alias("Country_chosen")))
-    return (regional.unionByName(national).unionByName(missing)
-            .select(F.col("tag").alias("TAG"), "REGION", "Year", "Month", "x", "Country_chosen", "tag_id"))
+    names = broadcast_if_small(areas.select(F.col("code").alias("region_code"), F.col("name_en").alias("REGION"),
+                                            F.when(F.col("is_national"), 1).otherwise(0).alias("_nat")))
+    all_regions = areas.where(~F.col("is_national")).select(F.array_sort(F.collect_set("code"))).scalar()
+    nation_code = F.lit(country)
+    observed = monthly.select("tag_id", "tag", F.coalesce("region_code", nation_code).alias("region_code"),
+                              "Year", "Month", "x", F.when(F.col("kind") == "adjusted", 0).otherwise(1).alias("Country_chosen"))
+    per_tag = monthly.groupBy("tag_id", "tag").agg(
+        F.collect_set(F.struct("Year", "Month")).alias("months"),
+        F.collect_set(F.when(F.col("kind") == "adjusted", F.col("region_code"))).alias("present"))
+    missing = (per_tag.withColumn("region_code", F.explode(F.array_except(all_regions, F.col("present"))))
+               .withColumn("m", F.explode("months"))
+               .select("tag_id", "tag", "region_code", F.col("m.Year").alias("Year"), F.col("m.Month").alias("Month"),
+                       F.lit(None).cast("double").alias("x"), F.lit(0).alias("Country_chosen")))
+    rows = observed.unionByName(missing).join(names, "region_code")
+    rows = rows.where(F.col("Country_chosen") == F.col("_nat"))
+    return rows.select(F.col("tag").alias("TAG"), "REGION", "Year", "Month", "x", "Country_chosen", "tag_id")
 
 
 def _scaled_views(base: DataFrame) -> DataFrame:

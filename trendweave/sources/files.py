@@ -67,7 +67,7 @@ def read_headers(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
     Only the first line of each file is kept; files are read in parallel.
     """
-    lines = (spark.read.option("lineSep", "\n").text(path)
+    lines = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
              .select("value", F.col("_metadata.file_path").alias("file"),
                      F.monotonically_increasing_id().alias("_id")))
     first = lines.groupBy("file").agg(F.min_by("value", "_id").alias("header"))
@@ -77,3 +77,12 @@ def read_headers(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 def _regex_quote(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in sep)
+
+
+def fix_separator(spark: SparkSession, src: str, dst: str, columns: Sequence[str], from_sep: str = ";",
+                  to_sep: str = ",") -> str:
+    """Rewrite report files separated by ``from_sep`` with ``to_sep``, values unchanged (all as text)."""
+    df = read_report_text(spark, src, columns, sep=from_sep)
+    df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", to_sep) \
+        .option("nullValue", NULL_TEXT).csv(dst)
+    return dst

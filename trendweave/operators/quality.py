@@ -166,3 +166,22 @@ def check_separator(headers: DataFrame, sep: str, expected_count: int) -> DataFr
     n = F.size(F.split("header", "\\" + sep if sep in ".|^$*+?()[]{}\\" else sep, -1))
     return headers.select("file", F.lit(sep).alias("separator"), n.alias("n_fields"),
                           (n >= expected_count).alias("ok"))
+
+
+def dedupe_columns(df: DataFrame, suffixes: Sequence[str] = ("_merged",), drop: Sequence[str] = ("isPartial",)) -> DataFrame:
+    """Of columns sharing a stem (name without a merge suffix) keep the later one, under the stem.
+
+    Helper columns in ``drop`` are removed. Column names are schema metadata,
+    so this is a projection with aliases.
+    """
+    def stem(c: str) -> str:
+        for s in suffixes:
+            if c.endswith(s):
+                return c[: -len(s)]
+        return c
+
+    last: dict[str, str] = {}
+    for c in df.columns:
+        if c not in drop:
+            last[stem(c)] = c
+    return df.select(*[F.col(f"`{src}`").alias(name) for name, src in last.items()])

@@ -19,6 +19,13 @@ from trendweave.functions.numeric import round_half_even
 BATCH = ["category_id", "geo_code", "batch_no"]
 
 
+def batch_points(batches: DataFrame) -> DataFrame:
+    """One point per (batch, keyword, date): repeated rows of a point collapse to their mean."""
+    return batches.groupBy(*BATCH, "keyword", "date").agg(
+        F.min("category").alias("category"), F.min("country").alias("country"), F.min("option").alias("option"),
+        F.avg("value").alias("value"))
+
+
 def batch_keyword_stats(batches: DataFrame) -> DataFrame:
     """Per (category_id, geo_code, batch_no, keyword): mean of non-null values and whether it hits 100."""
     return batches.groupBy(*BATCH, "keyword").agg(
@@ -43,6 +50,7 @@ def stitch_batches(batches: DataFrame) -> DataFrame:
     by the product of the factors of all later batches. A keyword keeps only
     its copy from its last batch. ``option`` is trimmed.
     """
+    batches = batch_points(batches)
     stats = batch_keyword_stats(batches)
     winners = batch_winner(batches).where(F.col("winner").isNotNull())
     area = Window.partitionBy("category_id", "geo_code").orderBy("batch_no")

@@ -27,6 +27,7 @@ def write_report_csv(df: DataFrame, path: str, columns: Sequence[str], sort: Seq
     if sort:
         out = out.orderBy(*sort)
     (out.coalesce(1).write.mode("overwrite").option("header", True).option("sep", sep)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", null_text).option("emptyValue", "").option("encoding", "UTF-8").csv(path))
     if publish_as:
         publish_file(df.sparkSession, path, publish_as)
@@ -84,5 +85,6 @@ def fix_separator(spark: SparkSession, src: str, dst: str, columns: Sequence[str
     """Rewrite report files separated by ``from_sep`` with ``to_sep``, values unchanged (all as text)."""
     df = read_report_text(spark, src, columns, sep=from_sep)
     df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", to_sep) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
         .option("nullValue", NULL_TEXT).csv(dst)
     return dst

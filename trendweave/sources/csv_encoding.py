@@ -1,7 +1,7 @@
 """CSV folders with mixed encodings: UTF-8 files and single-byte (cp1252) files.
 
-Each file's encoding is detected in one parallel scan: a file is UTF-8 when no
-line decodes with a replacement character. Files are then read with the CSV
+Each file's encoding is detected in one parallel scan: a file is UTF-8 when
+every line is valid UTF-8 (the text reader keeps raw bytes, so this is exact). Files are then read with the CSV
 reader once per encoding group; only file names reach the driver.
 """
 
@@ -16,8 +16,8 @@ FALLBACK_ENCODINGS = ("windows-1252", "ISO-8859-1")
 def file_encodings(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """(file path, is_utf8) for every file below ``folder``."""
     lines = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True).text(folder)
-    return (lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").contains("�").alias("bad"))
-            .groupBy("path").agg((~F.bool_or("bad")).alias("is_utf8")))
+    return (lines.select(F.col("_metadata.file_path").alias("path"), F.is_valid_utf8("value").alias("ok"))
+            .groupBy("path").agg(F.bool_and("ok").alias("is_utf8")))
 
 
 def scan_csv(spark: SparkSession, folder: str, schema, null_text: str = "NA", glob: str = "*.csv") -> DataFrame:

@@ -108,3 +108,20 @@ def test_snapshot_round_trip(spark):
     storage.save_snapshot(df, path, "counts")
     back = storage.load_snapshot(spark, path, "counts")
     assert back.schema == df.schema and rows(back) == rows(df)
+
+
+def test_written_spec_holds_each_standing_keyword_once(spark, sf001):
+    from trendweave.operators.comparisons import stitch_batches
+    from trendweave.plans.comparisons import chosen_spec_rows, write_comparison_spec
+    got = write_comparison_spec(spark, sf001)
+    chosen = chosen_spec_rows(stitch_batches(Tables(spark, sf001).comparison_batches))
+    assert_same_rows(rows(got), rows(chosen.drop("category_id")), "written spec")
+    assert got.count() == got.select("category", "option").distinct().count() > 0
+
+
+def test_spec_lines_keep_categories_sharing_a_name_apart(spark):
+    rows_ = [(1, "Cuisine", "A", 0, "a1", 0), (2, "Cuisine", "B", 0, "b1", 0), (2, "Cuisine", "C", 1, "c1", 0)]
+    df = spark.createDataFrame(rows_, "category_id long, category string, option string, option_pos int, "
+                                      "keyword string, keyword_pos int")
+    lines = sorted(r[0] for r in documents.comparison_spec_lines(df, by=["category_id"]).collect())
+    assert lines == ['{"Cuisine":{"A":["a1"]}}', '{"Cuisine":{"B":["b1"],"C":["c1"]}}']

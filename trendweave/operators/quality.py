@@ -175,9 +175,12 @@ def dedupe_columns(df: DataFrame, suffixes: Sequence[str] = ("_merged",), drop:
     so this is a projection with aliases.
     """
     def stem(c: str) -> str:
-        for s in suffixes:
-            if c.endswith(s):
-                return c[: -len(s)]
+        cut = True
+        while cut:
+            cut = False
+            for s in suffixes:
+                if c.endswith(s) and len(c) > len(s):
+                    c, cut = c[: -len(s)], True
         return c
 
     last: dict[str, str] = {}

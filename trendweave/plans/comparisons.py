@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendweave.operators import comparisons as C
 from trendweave.plans.indices import seasonality
+from trendweave.session import scratch_path
+from trendweave.sources import documents
 from trendweave.sources.tables import Tables
 
 OPTION_COLUMNS = ["category_id", "category", "geo_code", "option", "keyword", "date", "value"]
@@ -34,6 +36,27 @@ def best_keyword_per_option(spark: SparkSession, root: str) -> DataFrame:
     return options_table(spark, root).select(*OPTION_COLUMNS)
 
 
+def chosen_spec_rows(stitched: DataFrame) -> DataFrame:
+    """Spec rows of the standing keywords: options numbered by text within each category id."""
+    standing = C.standing_keywords(stitched)
+    option_pos = F.dense_rank().over(Window.partitionBy("category_id").orderBy("option")) - 1
+    return standing.select("category_id", "category", "option", option_pos.alias("option_pos"), "keyword",
+                           F.lit(0).alias("keyword_pos"))
+
+
+def write_comparison_spec(spark: SparkSession, root: str) -> DataFrame:
+    """Write each option's standing keyword back as a comparison spec and read the document back.
+
+    The document is ``{category: {option: [keyword]}}``, one JSON line per
+    category id, so it seeds the next comparison fetch directly. The result
+    is the document as (category, option, option_pos, keyword, keyword_pos).
+    """
+    stitched = C.stitch_batches(Tables(spark, root).comparison_batches)
+    path = scratch_path(spark, "comparison-spec")
+    documents.write_comparison_spec(chosen_spec_rows(stitched), path, by=["category_id"])
+    return documents.scan_comparison_spec(spark, path)
+
+
 def category_overview(spark: SparkSession, root: str) -> DataFrame:
     """Overview report of every category."""
     return C.category_overview(options_table(spark, root), Tables(spark, root).geo_areas)

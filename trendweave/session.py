@@ -35,17 +35,23 @@ def build_session(master: str | None = None, app_name: str = "trendweave", shuff
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system. Only when the setting is
-    absent (local runs and tests) a fresh local folder is created and set.
+    On a cluster this must be a shared file system, and a missing setting is
+    an error. Only local runs (tests) without the setting get a fresh local
+    folder, registered as the context's checkpoint directory.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        root = tempfile.mkdtemp(prefix="trendweave-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
+    root = tempfile.mkdtemp(prefix="trendweave-ckpt-")
+    sc.setCheckpointDir(root)
     return root
 
 

@@ -185,3 +185,15 @@ def test_fix_labels_uses_the_only_unused_label(spark):
     allowed = spark.createDataFrame([("alpha",), ("beta",)], "v string")
     got = sorted((r.REGION or "") for r in quality.fix_labels(df, "REGION", allowed).collect())
     assert got == ["", "alpha", "beta"]
+
+
+def test_tag_matrix_uses_first_tags_dates_and_areas(spark):
+    t = spark.createDataFrame(
+        [(7, "QV", d(1), 10.0), (7, "QV", d(2), 20.0), (3, "QV", d(2), 5.0), (3, "QV", d(3), 6.0),
+         (3, "QV-1", d(1), 1.0), (9, "QV", d(1), None)],
+        "tag_id bigint, geo_code string, date date, value double")
+    ids = spark.createDataFrame([(7, 0), (3, 1), (9, 2)], "tag_id bigint, pos int")
+    got = interest.tag_matrix(t, ids).select("geo_code", "date", "col", "value")
+    assert_same_rows([tuple(r) for r in got.collect()],
+                     [("QV", d(1), "tag_7", 10.0), ("QV", d(2), "tag_7", 20.0), ("QV", d(2), "tag_3", 5.0),
+                      ("QV", d(1), "tag_9", None)], "matrix")

@@ -141,10 +141,12 @@ def project_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """The first three tags' Time series side by side on the first tag's dates."""
-    tb = Tables(spark, root)
+    """Every tag's Time series side by side on the dates of the first tag (smallest id).
+
+    One column per tag of the keyword route; the tags are a catalogue
+    dimension, so the column count is bounded by it, not by the series.
+    """
     t = keywords_to_tag_time(spark, root)
-    ids = (t.select("tag_id").distinct().orderBy("tag_id").limit(3)
-           .withColumn("pos", F.col("tag_id")))
+    ids = t.select("tag_id").distinct().withColumn("pos", F.col("tag_id"))
     long = K.tag_matrix(t, ids)
     return long.groupBy("geo_code", "date").pivot("col").agg(F.first("value"))

@@ -1,30 +1,49 @@
 """A keyed table kept as immutable Parquet versions plus a commit log.
 
-Every commit writes a complete new version folder and then a small commit
-file naming the version and the last applied batch. Readers only trust
-committed versions, so a job that dies mid-write leaves the previous state
-intact, and a restart resumes after the last committed batch. The folder
-must be on a shared file system (for example below ``spark.checkpoint.dir``).
+A commit writes a new version folder and then a small commit file naming
+the version and the last applied batch. Readers only trust committed
+versions, so a job that dies mid-write leaves the previous state intact,
+and a restart resumes after the last committed batch. The folder must be on
+a shared file system (for example below ``spark.checkpoint.dir``).
+
+A table opened with a ``key`` is stored in buckets of ``bucket_width``
+consecutive key values (``_bucket = floor(key / bucket_width)``). A bucketed
+commit rewrites only the buckets its rows touch; the commit record maps each
+bucket to the version folder that holds it. Ticket ids grow with time, so a
+day's exports touch the newest buckets plus the few older ones of late
+re-exports, and a commit costs in proportion to the change, not the table.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+# Key values per bucket when a table does not choose its own (about a
+# million rows per bucket for dense ids).
+DEFAULT_BUCKET_WIDTH = 1_000_000
 
 
 class KeyedTable:
     """Versioned table at ``path`` with commit files in ``path/_commits``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str | None = None,
+                 bucket_width: int = DEFAULT_BUCKET_WIDTH):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.key = key
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.path).getFileSystem(self._conf)
+        last = self.last_commit()
+        # A table keeps the width it was created with.
+        self.bucket_width = int(last.get("bucket_width", bucket_width)) if last else int(bucket_width)
 
     def _commits(self) -> list[dict]:
         d = self._Path(f"{self.path}/_commits")
@@ -43,26 +62,73 @@ class KeyedTable:
         return sorted(out, key=lambda c: c["version"])
 
     def last_commit(self) -> dict | None:
-        """The latest commit record ({"version", "batch"}) or None."""
+        """The latest commit record ({"version", "batch"[, "buckets"]}) or None."""
         commits = self._commits()
         return commits[-1] if commits else None
 
-    def read(self) -> DataFrame:
-        """The latest committed version (empty before the first commit)."""
+    def bucket_of(self, key_col: str | None = None):
+        """Bucket number of a key column."""
+        return F.floor(F.col(key_col or self.key) / F.lit(self.bucket_width)).cast("long")
+
+    def _folders(self, c: dict, buckets: Iterable[int] | None = None) -> list[str]:
+        if "buckets" not in c:
+            return [f"{self.path}/v={c['version']:08d}"]
+        stored = c["buckets"]
+        wanted = stored.keys() if buckets is None else [str(b) for b in buckets if str(b) in stored]
+        return [f"{self.path}/v={stored[b]:08d}/{BUCKET}={b}" for b in sorted(wanted, key=int)]
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The latest committed version (empty before the first commit).
+
+        ``buckets`` limits a bucketed table to those buckets, so only their
+        files are listed and read.
+        """
         c = self.last_commit()
-        if c is None:
+        folders = [] if c is None else self._folders(c, buckets)
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={c['version']:08d}")
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def commit(self, df: DataFrame, batch) -> dict:
-        """Write ``df`` as the next version and record ``batch`` as applied."""
-        c = self.last_commit()
-        version = 1 if c is None else c["version"] + 1
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version:08d}")
-        record = {"version": version, "batch": batch}
+    def _record(self, record: dict) -> dict:
+        version = record["version"]
         tmp = self._Path(f"{self.path}/_commits/.{version:08d}.json.tmp")
         out = self._fs.create(tmp, True)
         out.write(bytearray(json.dumps(record).encode("utf-8")))
         out.close()
         self._fs.rename(tmp, self._Path(f"{self.path}/_commits/{version:08d}.json"))
         return record
+
+    def commit(self, df: DataFrame, batch) -> dict:
+        """Write ``df`` as the complete next version and record ``batch`` as applied."""
+        c = self.last_commit()
+        version = 1 if c is None else c["version"] + 1
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version:08d}")
+        return self._record({"version": version, "batch": batch})
+
+    def touched_buckets(self, rows: DataFrame) -> list[int]:
+        """Buckets holding the keys of ``rows`` (one number per bucket, bounded by the table's buckets)."""
+        return [r[0] for r in rows.select(self.bucket_of().alias("b")).distinct().collect()]
+
+    def commit_buckets(self, df: DataFrame, batch, buckets: Iterable[int]) -> dict:
+        """Replace ``buckets`` by the rows of ``df`` (their complete new content) and record ``batch``.
+
+        Other buckets keep their stored folders. Rows of ``df`` must lie in
+        ``buckets``; a listed bucket left without rows is dropped.
+        """
+        c = self.last_commit()
+        version = 1 if c is None else c["version"] + 1
+        folder = f"{self.path}/v={version:08d}"
+        (df.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(folder))
+        written = set()
+        if self._fs.exists(self._Path(folder)):
+            for st in self._fs.listStatus(self._Path(folder)):
+                name = st.getPath().getName()
+                if st.isDirectory() and name.startswith(f"{BUCKET}="):
+                    written.add(name.split("=", 1)[1])
+        stored = dict(c.get("buckets", {})) if c else {}
+        for b in buckets:
+            stored.pop(str(b), None)
+        stored.update({b: version for b in written})
+        return self._record({"version": version, "batch": batch, "bucket_width": self.bucket_width,
+                             "buckets": stored})

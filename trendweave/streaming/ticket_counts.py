@@ -3,7 +3,9 @@
 Each micro-batch (``foreachBatch``) compares the batch's latest row per ticket
 with the stored current row; a newer row moves the ticket from its old
 (country, tag, region, month) group to its new one, emitted as -1/+1 deltas.
-Deltas are added to the keyed count table. Ticket state and counts are
+Deltas are added to the keyed count table. Ticket state is bucketed by id
+range, so a batch reads and rewrites only the buckets of its tickets; the
+count table is small (countries x tags x regions x months). State and counts are
 committed together with the batch id, so a restarted stream that re-delivers
 a batch skips it, and nothing is dropped for lateness.
 """
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendweave.functions.calendar import month_start
-from trendweave.streaming.keyed_table import KeyedTable
+from trendweave.streaming.keyed_table import DEFAULT_BUCKET_WIDTH, KeyedTable
 
 STATE_SCHEMA = "ticket_id bigint, country string, tag_id bigint, locality_id bigint, month date, loaded_at timestamp"
 COUNT_SCHEMA = "country string, tag_id bigint, region_code string, month date, n_tickets bigint"
@@ -26,9 +28,10 @@ class MonthlyTicketCounts:
     """State (current row per ticket) and counts under ``path``; regions come from ``regions``
     (locality_id -> region_code), looked up when counting."""
 
-    def __init__(self, spark: SparkSession, path: str, regions: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, regions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH):
         self.spark = spark
-        self.state = KeyedTable(spark, f"{path.rstrip('/')}/state", STATE_SCHEMA)
+        self.state = KeyedTable(spark, f"{path.rstrip('/')}/state", STATE_SCHEMA, key="ticket_id",
+                                bucket_width=bucket_width)
         self.counts = KeyedTable(spark, f"{path.rstrip('/')}/counts", COUNT_SCHEMA)
         self.regions = regions.select("locality_id", "region_code")
 
@@ -43,7 +46,8 @@ class MonthlyTicketCounts:
         new = (batch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
                .select("ticket_id", "country", "tag_id", "locality_id", month_start("status_new_at").alias("month"),
                        "loaded_at"))
-        state = self.state.read()
+        touched = self.state.touched_buckets(new)
+        state = self.state.read(touched)
         old = state.join(new.select("ticket_id"), "ticket_id", "left_semi")
         o = old.select("ticket_id", F.col("loaded_at").alias("_old_at"))
         changed = new.join(o, "ticket_id", "left").where(F.col("_old_at").isNull() | (F.col("loaded_at") > F.col("_old_at")))
@@ -54,7 +58,7 @@ class MonthlyTicketCounts:
         counts = (self.counts.read().select(*COUNT_KEYS, F.col("n_tickets").alias("d")).unionByName(deltas)
                   .groupBy(*COUNT_KEYS).agg(F.sum("d").alias("n_tickets")).where(F.col("n_tickets") > 0))
         new_state = state.join(changed.select("ticket_id"), "ticket_id", "left_anti").unionByName(changed)
-        self.state.commit(new_state, batch_id)
+        self.state.commit_buckets(new_state, batch_id, touched)
         self.counts.commit(counts, batch_id)
         changed.unpersist()
 
@@ -63,9 +67,10 @@ class MonthlyTicketCounts:
 
 
 def start_monthly_counts(spark: SparkSession, source_dir: str, schema: str, table_path: str,
-                         checkpoint: str, regions: DataFrame, files_per_batch: int = 1) -> tuple[StreamingQuery, MonthlyTicketCounts]:
+                         checkpoint: str, regions: DataFrame, files_per_batch: int = 1,
+                         bucket_width: int = DEFAULT_BUCKET_WIDTH) -> tuple[StreamingQuery, MonthlyTicketCounts]:
     """Start the stream over Parquet export files in ``source_dir``."""
-    counts = MonthlyTicketCounts(spark, table_path, regions)
+    counts = MonthlyTicketCounts(spark, table_path, regions, bucket_width)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     q = (stream.writeStream.foreachBatch(counts.process).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendweave.streaming.keyed_table import KeyedTable
+from trendweave.streaming.keyed_table import DEFAULT_BUCKET_WIDTH, KeyedTable
 
 TICKET_SCHEMA = ("ticket_id bigint, status_new_at timestamp, tag_id bigint, locality_id bigint, fields string, "
                  "country string, loaded_at timestamp")
@@ -27,26 +27,32 @@ def upsert_latest(current: DataFrame, batch: DataFrame, key: str = "ticket_id",
 
 
 def apply_batches(spark: SparkSession, table_path: str, exports: DataFrame, batch_col: str,
-                  batches_per_commit: int = 1, stop_after=None, replay=None) -> KeyedTable:
+                  batches_per_commit: int = 1, stop_after=None, replay=None,
+                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> KeyedTable:
     """Apply ``exports`` grouped by ``batch_col`` in ascending order, resuming after the last commit.
 
     Batches are applied ``batches_per_commit`` at a time; ``stop_after`` ends
     the run after the commit holding that batch (to emulate a stop), and
-    ``replay`` re-applies one already committed batch first.
+    ``replay`` re-applies one already committed batch first. The table is
+    bucketed by ticket id ranges of ``bucket_width``; a commit reads and
+    rewrites only the buckets its rows touch.
     """
-    table = KeyedTable(spark, table_path, TICKET_SCHEMA)
+    table = KeyedTable(spark, table_path, TICKET_SCHEMA, key="ticket_id", bucket_width=bucket_width)
+
+    def apply(rows: DataFrame, batch) -> None:
+        touched = table.touched_buckets(rows)
+        table.commit_buckets(upsert_latest(table.read(touched), rows), batch, touched)
+
     keys = [r[0] for r in exports.select(batch_col).distinct().orderBy(batch_col).collect()]
     if replay is not None:
-        rows = exports.where(F.col(batch_col) == F.lit(replay))
         last = table.last_commit()
-        table.commit(upsert_latest(table.read(), rows), last["batch"] if last else None)
+        apply(exports.where(F.col(batch_col) == F.lit(replay)), last["batch"] if last else None)
     last = table.last_commit()
     done = last["batch"] if last else None
     pending = [k for k in keys if done is None or str(k) > str(done)]
     for i in range(0, len(pending), batches_per_commit):
         group = pending[i:i + batches_per_commit]
-        rows = exports.where(F.col(batch_col).isin(group))
-        table.commit(upsert_latest(table.read(), rows), str(group[-1]))
+        apply(exports.where(F.col(batch_col).isin(group)), str(group[-1]))
         if stop_after is not None and any(str(k) == str(stop_after) for k in group):
             break
     return table

@@ -197,3 +197,27 @@ def test_tag_matrix_uses_first_tags_dates_and_areas(spark):
     assert_same_rows([tuple(r) for r in got.collect()],
                      [("QV", d(1), "tag_7", 10.0), ("QV", d(2), "tag_7", 20.0), ("QV", d(2), "tag_3", 5.0),
                       ("QV", d(1), "tag_9", None)], "matrix")
+
+
+def test_region_matrix_equals_pandas_on_common_dates(spark):
+    import numpy as np
+    import pandas as pd
+    rows = [("k", "QV", d(1, 5), 10.0), ("k", "QV", d(1, 12), 30.0), ("k", "QV", d(2, 2), 40.0),
+            ("k", "QV-1", d(1, 5), 20.0), ("k", "QV-1", d(1, 12), None), ("k", "QV-1", d(2, 2), 80.0),
+            ("k", "QV-2", d(1, 5), 5.0), ("k", "QV-2", d(2, 2), 0.0),
+            ("z", "QV", d(1, 5), 0.0), ("z", "QV-1", d(1, 5), 0.0), ("w", "QV", d(3, 1), 7.0)]
+    df = spark.createDataFrame(rows, "keyword string, geo_code string, date date, value double")
+    got = [tuple(r) for r in interest.region_matrix(df).collect()]
+    pdf = pd.DataFrame(rows, columns=["keyword", "geo_code", "date", "value"])
+    expected = []
+    for kw, g in pdf.groupby("keyword"):
+        n = g["geo_code"].nunique()
+        full = g.groupby("date")["value"].count()
+        common = g[g["date"].isin(full[full == n].index)].copy()
+        common["date"] = [(pd.Timestamp(x) + pd.offsets.MonthEnd(0)).date() for x in common["date"]]
+        m = common.groupby(["geo_code", "date"])["value"].mean()
+        peak = m.max()
+        for (geo, day), v in m.items():
+            pct = 0.0 if (pd.isna(v) or not peak) else v / peak * 100.0
+            expected.append((kw, geo, day, float(np.rint(pct))))
+    assert_same_rows(got, expected, "region matrix")

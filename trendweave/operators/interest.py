@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.functions.numeric import pct_of_peak, round_half_even
+from trendweave.operators.latest import keep_max
 
 
 def latest_fetch(df: DataFrame, series: Sequence[str]) -> DataFrame:
     """Keep only the rows of each series' latest fetch (greatest ``fetched_at``)."""
-    latest = F.max("fetched_at").over(Window.partitionBy(*series))
-    return df.withColumn("_latest", latest).where(F.col("fetched_at") == F.col("_latest")).drop("_latest")
+    return keep_max(df, series, "fetched_at")
 
 
 def current_time_series(interest_time: DataFrame) -> DataFrame:
@@ -244,11 +244,15 @@ def monthly_reindex(series: DataFrame) -> DataFrame:
 
 
 def region_matrix(series: DataFrame) -> DataFrame:
-    """One keyword in all its areas on the dates every area has a value: monthly means, shared peak 100."""
-    n_areas = F.size(F.collect_set("geo_code").over(Window.partitionBy("keyword")))
-    s = series.withColumn("_n", n_areas)
-    per_date = F.count("value").over(Window.partitionBy("keyword", "date"))
-    common = s.withColumn("_k", per_date).where(F.col("_k") == F.col("_n"))
+    """One keyword in all its areas on the dates every area has a value: monthly means, shared peak 100.
+
+    Area and per-date counts are grouped aggregates joined back, so no task
+    holds all raw rows of one keyword.
+    """
+    n_areas = series.groupBy("keyword").agg(F.countDistinct("geo_code").alias("_n"))
+    per_date = series.groupBy("keyword", "date").agg(F.count("value").alias("_k"))
+    full = per_date.join(n_areas, "keyword").where(F.col("_k") == F.col("_n")).select("keyword", "date")
+    common = series.join(full, ["keyword", "date"], "left_semi")
     m = common.groupBy("keyword", "geo_code", F.last_day("date").alias("date")).agg(F.avg("value").alias("m"))
     peak = F.max("m").over(Window.partitionBy("keyword"))
     return m.select("keyword", "geo_code", "date", round_half_even(pct_of_peak("m", peak)).alias("value"))

@@ -111,13 +111,25 @@ def combine_options(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpivot_long(spark: SparkSession, root: str) -> DataFrame:
-    """Option series pivoted wide per (category, area, date) and turned back into rows."""
+    """Option series written wide per (category, area, date) and turned back into rows.
+
+    Each category's options are numbered by text, and option i of every
+    category fills column ``option_i``: the wide rows of all categories share
+    one schema whose width is the largest option count of a category, not the
+    number of options overall. Unpivoting gives every option of the category
+    on every date, null where the option has no value.
+    """
     opts = options_table(spark, root)
-    names = [r[0] for r in opts.select("option").distinct().orderBy("option").collect()]
-    wide = C.pivot_wide(opts, ["category_id", "geo_code", "date"], "option", "value", names, fill=None)
-    long = C.unpivot_long(wide, ["category_id", "geo_code", "date"], names)
-    own = opts.select("category_id", "option").distinct()
-    return long.join(own, ["category_id", "option"]).select("category_id", "geo_code", "date", "option", "value")
+    keys = ["category_id", "geo_code", "date"]
+    slots = opts.select("category_id", "option").distinct().withColumn(
+        "slot", F.dense_rank().over(Window.partitionBy("category_id").orderBy("option")) - 1)
+    width = slots.select(F.max("slot")).first()[0]
+    columns = [f"option_{i}" for i in range(0 if width is None else width + 1)]
+    named = opts.join(slots, ["category_id", "option"]).withColumn("_col", F.concat(F.lit("option_"), "slot"))
+    wide = C.pivot_wide(named, keys, "_col", "value", columns, fill=None)
+    long = C.unpivot_long(wide, keys, columns, name="_col")
+    back = slots.select("category_id", "option", F.concat(F.lit("option_"), "slot").alias("_col"))
+    return long.join(back, ["category_id", "_col"]).select("category_id", "geo_code", "date", "option", "value")
 
 
 def pivot_wide(spark: SparkSession, root: str) -> DataFrame:

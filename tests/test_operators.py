@@ -221,3 +221,11 @@ def test_region_matrix_equals_pandas_on_common_dates(spark):
             pct = 0.0 if (pd.isna(v) or not peak) else v / peak * 100.0
             expected.append((kw, geo, day, float(np.rint(pct))))
     assert_same_rows(got, expected, "region matrix")
+
+
+def test_keep_max_keeps_ties_and_groups_null_keys(spark):
+    from trendweave.operators.latest import keep_max
+    df = spark.createDataFrame([("a", "x", 1), ("a", "x", 3), ("a", "x", 3), ("a", None, 2), ("a", None, 5),
+                                (None, None, 4), ("b", "x", None)], "k string, g string, t int")
+    got = sorted((tuple(r) for r in keep_max(df, ["k", "g"], "t").collect()), key=str)
+    assert got == sorted([("a", "x", 3), ("a", "x", 3), ("a", None, 5), (None, None, 4)], key=str)

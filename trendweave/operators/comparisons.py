@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.functions.numeric import round_half_even
-from trendweave.operators.latest import keep_max
 
 BATCH = ["category_id", "geo_code", "batch_no"]
 
@@ -66,7 +65,10 @@ def stitch_batches(batches: DataFrame) -> DataFrame:
     w = w.withColumn("multiplier", F.aggregate("_later", F.lit(1.0), lambda acc, x: acc * x["factor"]))
     kept = w.select(*BATCH, "multiplier")
     rows = batches.join(kept, BATCH)
-    rows = keep_max(rows, ["category_id", "geo_code", "keyword"], "batch_no")
+    # Points are already one per (batch, keyword, date), so a keyword's group
+    # here is one series (dates x its batches) and the window stays small.
+    last = F.max("batch_no").over(Window.partitionBy("category_id", "geo_code", "keyword"))
+    rows = rows.withColumn("_last", last).where(F.col("batch_no") == F.col("_last")).drop("_last")
     return rows.select("category_id", "category", "country", "geo_code", "keyword", F.trim("option").alias("option"),
                        "date", (F.col("value") * F.col("multiplier")).alias("value"))
 

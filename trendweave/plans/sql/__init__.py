@@ -1,10 +1,13 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
-Each ``<job name>.sql`` runs over views named after the input tables.
+Each ``<job name>.sql`` runs over views named after the input tables. A
+file may name another job's SQL as ``{{job name}}``; it is inserted as a
+subquery, so a report built from the chart states only its own step.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -15,4 +18,5 @@ def names() -> list[str]:
 
 def load(name: str) -> str:
     """The reference SQL of one job."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: load(m.group(1)), text)

@@ -9,5 +9,5 @@ WITH it AS (
   SELECT kt.tag_id, kt.tag, cur.geo_code, cur.date, avg(cur.value) AS m FROM cur JOIN kt USING (keyword) GROUP BY ALL
 )
 SELECT tag_id, tag, geo_code, date,
-       coalesce(round_even(100.0 * m / nullif(max(m) OVER (PARTITION BY tag_id, geo_code), 0), 0), 0) AS value
+       coalesce(round_even(m / nullif(max(m) OVER (PARTITION BY tag_id, geo_code), 0) * 100.0, 0), 0) AS value
 FROM m

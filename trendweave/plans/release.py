@@ -52,14 +52,19 @@ def release_reports(spark: SparkSession, root: str, country: str = S.COUNTRY) ->
 
 def publish_release(spark: SparkSession, root: str, out: str, campaign: str, country: str = S.COUNTRY) -> DataFrame:
     """Write every report as one sorted CSV under ``out/<campaign>/<report>`` with its
-    publication name ``<country>_<campaign>_<report>.csv``; return (report, path)."""
+    publication name ``<country>_<campaign>_<report>.csv``; return (report, path, file).
+
+    The folder holds the part file and the published copy, so readers of one
+    report take ``file``, the published copy, not the whole folder.
+    """
     rows = []
     for name, df in release_reports(spark, root, country).items():
         cols, sort = REPORTS[name]
         path = f"{out.rstrip('/')}/{campaign}/{name}"
-        files.write_report_csv(df, path, cols, sort=sort, publish_as=f"{country}_{campaign}_{name}.csv")
-        rows.append((name, path))
-    return spark.createDataFrame(rows, "report string, path string")
+        published = f"{country}_{campaign}_{name}.csv"
+        files.write_report_csv(df, path, cols, sort=sort, publish_as=published)
+        rows.append((name, path, f"{path}/{published}"))
+    return spark.createDataFrame(rows, "report string, path string, file string")
 
 
 def build_release(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +75,7 @@ def build_release(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for r in written.collect():
         cols = REPORTS[r["report"]][0]
-        df = files.read_report_text(spark, r["path"], cols).withColumn("_row", F.monotonically_increasing_id())
+        df = files.read_report_text(spark, r["file"], cols).withColumn("_row", F.monotonically_increasing_id())
         parts.append(df.select(F.lit(r["report"]).alias("report"), "_row",
                                F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
                                                    for c in cols])).alias("cv"))
@@ -99,7 +104,7 @@ def validate_release(spark: SparkSession, root: str) -> DataFrame:
     labels are repaired when exactly one allowed label is unused.
     """
     out = scratch_path(spark, "release")
-    written = {r["report"]: r["path"] for r in publish_release(spark, root, out, "trends").collect()}
+    written = {r["report"]: r["file"] for r in publish_release(spark, root, out, "trends").collect()}
     areas = Tables(spark, root).geo_areas
     labels, types = chart_rules(spark, areas, S.COUNTRY)
     allowed_regions = labels.where(F.col("column") == "REGION").select("value")

@@ -10,11 +10,14 @@ to which sequences, and pieces find theirs by their rank among the pieces of the
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import sys
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -24,29 +27,68 @@ from trendweave.llm.batches import stored, text_bytes, to_batches
 RANK_GROUPS = 64
 
 
+SPECIAL = "<|"  # begins the special tokens, which are recognised in lower case only
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
+
+
 class WordTokenizer:
     """Token ids of whole texts, looked up word by word.
 
-    Holds for tokenizers that never join text across white space. Ids are little-endian unsigned
-    32-bit numbers.
+    Made for byte-pair tokenizers that lower-case texts, split them by a pattern and never join text
+    across white space. Words of printable ASCII and accented Latin letters are split here and only
+    their new pieces go through the byte-pair model, which is several times faster than the whole
+    tokenizer; it encodes all other words. Ids are little-endian unsigned 32-bit numbers.
     """
 
-    def __init__(self, definition: str, most_words: int = 300_000) -> None:
+    def __init__(self, definition: str, most_words: int = 400_000) -> None:
+        import regex
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer, self.most_words = Tokenizer.from_str(definition), most_words
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text."""
-        split = [text.split() for text in texts]
-        words = set().union(*split)
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        if new := list(words - self.known.keys()):
-            coded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
-        return [b"".join(map(self.known.__getitem__, part)) for part in split]
+        self.model = self.tokenizer.model
+        self.split = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        plain = [chr(c) for c in (*range(0x21, 0x7F), *range(0xC0, 0x100))]
+        to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.bytes = str.maketrans({c: to_bytes.pre_tokenize_str(c)[0][0] for c in plain})
+        self.plain = regex.compile(r"[\x21-\x7E\xC0-\xFF]+").fullmatch
+        self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            ids = self.pieces[piece] = _as_bytes([t.id for t in self.model.tokenize(piece.translate(self.bytes))])
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        if (word.isascii() and word.isprintable() or self.plain(word)) and SPECIAL not in word:
+            return b"".join(map(self._piece, self.split(word.lower())))
+        return _as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text in UTF-8."""
+        words, known = (text if SPECIAL.encode() in text else text.lower()).split(), self.words
+        for word in set(words):
+            if word not in known:
+                known[word] = self._word(word.decode())
+        ids = b"".join(map(known.__getitem__, words))
+        for held in (known, self.pieces):
+            if len(held) > self.most_words:
+                held.clear()
+        return ids
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per Python process, so that the tasks it runs share the words already seen."""
+    return WordTokenizer(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1,
@@ -57,23 +99,21 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     unsigned 32-bit numbers), doc_tokens. A null text is an empty one: its only token is the end.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    end = np.array([end_id], "<u4").tobytes()
+    end = _as_bytes([end_id])
     id_type = docs.schema[id_col].dataType
     schema = pa.schema([("id", to_arrow_type(id_type)), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids", pa.binary()), ("doc_tokens", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = shared_tokenizer(definition)
 
         def rows():
             for batch in batches:
-                for at in range(0, batch.num_rows, 256):
-                    part = batch.slice(at, 256)
-                    for key, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist())):
-                        ids += end
-                        for start in range(0, len(ids), 4 * capacity):
-                            piece = ids[start:start + 4 * capacity]
-                            yield key, start // 4, len(piece) // 4, piece, len(ids) // 4
+                for key, text in zip(*batch.columns):
+                    ids = tokenizer.encode(text.as_py()) + end
+                    for start in range(0, len(ids), 4 * capacity):
+                        piece = ids[start:start + 4 * capacity]
+                        yield key.as_py(), start // 4, len(piece) // 4, piece, len(ids) // 4
 
         yield from to_batches(rows(), schema)
 
@@ -136,16 +176,19 @@ def pack(pieces: DataFrame, capacity: int = 2048, order_by: tuple[str, ...] = ("
         *[c for c in pieces.columns if c != "_group"], "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, with_ids: bool = True) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens, with its ids' CRC-32.
 
-    ``tokenizer_file`` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    ``with_ids`` adds the ids themselves. ``tokenizer_file`` defaults to word_bpe_49k.json in the
+    folder that TOKENIZER_DIR names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(docs, tokenizer_file).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = token_pieces(docs, tokenizer_file).withColumn("ids_crc32", F.crc32("ids"))
+    ids = ["ids"] if with_ids else []
+    return pack(pieces if with_ids else pieces.drop("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *ids)
 
 
 def packed_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents of the corpus."""
-    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"))
+    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"), with_ids=False)

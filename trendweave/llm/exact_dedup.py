@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import pickle
+import string
 import tempfile
 from collections.abc import Iterable, Iterator
 
@@ -144,6 +145,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     (F.col("stays") & (F.col("at") == F.col("n") - 1)).alias("kept"), "text_sha256"))
 
 
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay when exact duplicates go, with all their columns."""
+    key = lambda digest: F.sha2(F.concat_ws(":", digest, F.col(id_col).cast("string")), 256).alias("_row_key")
+    lowered = F.translate(F.coalesce(text_col, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(key(F.col("text_sha256")))
+    keyed = docs.withColumn("_row_key", key(F.sha2(lowered, 256)))
+    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+
+
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Group every document of the corpus with its exact copies and mark the one to keep."""
     return exact_duplicates(spark.read.parquet(f"{root}/documents.parquet"))

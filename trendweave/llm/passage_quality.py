@@ -146,6 +146,11 @@ def quality_score(model: AttentionModel | None, text_col: str = "text") -> Colum
     return score(text_bytes(text_col))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
+    """The documents that score at least ``least``, with all their columns."""
+    return docs.where(quality_score(train_model(docs, labels)) >= least)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document; a fifth of them, chosen by id, is held out of training."""
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")

@@ -82,6 +82,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
         (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """The documents of the mix, repeated as often as it takes them; rows that repeat an id go together."""
+    copies = (mix_sources(docs, id_col, source_col).where("copies > 0").groupBy(F.col(id_col).alias("_id"))
+              .agg(F.max("copies").cast("int").alias("_copies")))
+    joined = docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the standard mix of the corpus takes."""
     mix = mix_sources(spark.read.parquet(f"{root}/documents.parquet"))

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from trendweave.llm.batches import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_BINS = 1024
 
@@ -49,7 +51,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     without words are never taken. An empty table gives an empty result.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) if size is None else size
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), words.cast("long").alias("size"))
+    sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), words.cast("long").alias("size")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.when(F.col("size") > 0, 1)).alias("n"))
     targets = source_targets(totals, weights, max_repeat).withColumnRenamed("source", "s").withColumnRenamed("source_size", "z")
     totals = (totals.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s", "z")

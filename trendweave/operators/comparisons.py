@@ -174,14 +174,19 @@ def top5_by_peak(national: DataFrame, nation_names: DataFrame, n: int = 5) -> Da
                     factor.alias("Demand_factor_max_to_min")))
 
 
-def refine_top5(top5: DataFrame, tag_seasonality: DataFrame, threshold: float = 2.0) -> DataFrame:
+def refine_top5(top5: DataFrame, tag_seasonality: DataFrame, option_tags: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Where a top-five factor is at most ``threshold``, take peak month, trough month and
-    factor from the tag's own national seasonality (matched by name, ignoring case and
-    padding, for the same year); the rank stays. Adds ``refined``."""
-    s = tag_seasonality.select(F.lower(F.trim("tag")).alias("_k"), "year", (F.col("max_month") - 1).alias("_max"),
+    factor from the national seasonality of the ticket tag that ``option_tags`` names for the
+    category's option, for the same year; the rank stays. Adds ``refined``.
+
+    A tag belongs to one country, so options of equal name in two countries get their own tags.
+    """
+    s = tag_seasonality.select("tag_id", "year", (F.col("max_month") - 1).alias("_max"),
                                (F.col("min_month") - 1).alias("_min"), round_half_even("ratio", 2).alias("_f"))
-    s = s.groupBy("_k", "year").agg(F.min(F.struct("_max", "_min", "_f")).alias("_s"))
-    j = top5.withColumn("_k", F.lower(F.trim("TAG"))).join(s, ["_k", "year"], "left")
+    tags = (option_tags.where(F.col("tag_id").isNotNull())
+            .groupBy("category_id", F.trim("option").alias("_k")).agg(F.min("tag_id").alias("tag_id")))
+    s = tags.join(s, "tag_id").select("category_id", "_k", "year", F.struct("_max", "_min", "_f").alias("_s"))
+    j = top5.withColumn("_k", F.trim("TAG")).join(s, ["category_id", "_k", "year"], "left")
     weak = (F.col("Demand_factor_max_to_min") <= threshold) & F.col("_s").isNotNull()
     return j.select("category_id", "REGION", "TAG", "year", "Rank",
                     F.when(weak, F.col("_s._max")).otherwise(F.col("Max")).cast("int").alias("Max"),

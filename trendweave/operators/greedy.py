@@ -18,7 +18,7 @@ from trendweave.operators.interest import kwd_number
 from trendweave.session import checkpoint_root
 
 
-def dominant_keyword(scores: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def dominant_keyword(scores: DataFrame) -> DataFrame:
     """One keyword per tag name from keyword scores (kwd_id, tag_id, tag, keyword, score).
 
     Tags are visited by their smallest tag_id, then name; a tag's candidates
@@ -36,7 +36,7 @@ def dominant_keyword(scores: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     cand = cand.withColumn("pref", F.row_number().over(w)).checkpoint(eager=True)
     schema = "tag string, tag_id bigint, keyword string, score double, lk string"
     assigned = spark.createDataFrame([], schema)
-    for _ in range(max_rounds):
+    while True:
         remaining = (cand.join(assigned.select("tag"), "tag", "left_anti")
                      .join(assigned.select("lk"), "lk", "left_anti"))
         best = F.min("pref").over(Window.partitionBy("tag"))
@@ -47,6 +47,5 @@ def dominant_keyword(scores: DataFrame, max_rounds: int = 10_000) -> DataFrame:
                     .select("tag", "tag_id", "keyword", "score", "lk"))
         nxt = assigned.unionByName(accepted).checkpoint(eager=True)
         if nxt.count() == assigned.count():
-            break
+            return assigned.select("tag", "tag_id", "keyword", "score")
         assigned = nxt
-    return assigned.select("tag", "tag_id", "keyword", "score")

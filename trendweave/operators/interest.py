@@ -160,7 +160,7 @@ def merge_regions_time(series: DataFrame, members: DataFrame) -> DataFrame:
         F.first("n_present").alias("n_present"),
         F.array_sort(F.collect_list(F.struct("member_pos", "value"))).alias("vals"))
     first = F.col("vals")[0]["value"]
-    folded = F.aggregate(F.slice("vals", 2, 1000000), first, lambda acc, x: (acc + x["value"]) / F.lit(2.0))
+    folded = F.aggregate(F.slice("vals", F.lit(2), F.size("vals")), first, lambda acc, x: (acc + x["value"]) / F.lit(2.0))
     r = F.when(F.size("vals") == F.col("n_present"), F.when(F.size("vals") == 1, first).otherwise(folded))
     g = g.withColumn("r", r)
     peak = F.max("r").over(Window.partitionBy("keyword", "merged_code"))

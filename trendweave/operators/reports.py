@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.functions.numeric import round_half_even
-from trendweave.operators.dims import broadcast_if_small
 
 
 def regional_coverage(routine: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def chart_base(routine: DataFrame, geo_areas: DataFrame, country: str, min_regio
                          (F.month("date") - 1).alias("Month"))
                .agg((F.avg("value") / F.lit(100.0)).alias("x")))
     areas = geo_areas.where(F.col("country") == country)
-    names = broadcast_if_small(areas.select(F.col("code").alias("region_code"), F.col("name_en").alias("REGION"),
+    names = (areas.select(F.col("code").alias("region_code"), F.col("name_en").alias("REGION"),
                                             F.when(F.col("is_national"), 1).otherwise(0).alias("_nat")))
     all_regions = areas.where(~F.col("is_national")).select(F.array_sort(F.collect_set("code"))).scalar()
     nation_code = F.lit(country)

@@ -83,9 +83,7 @@ def top5_by_peak(spark: SparkSession, root: str) -> DataFrame:
 
 def refine_top5(spark: SparkSession, root: str) -> DataFrame:
     """Top five with weak seasonality replaced from the tags' own national ticket series."""
-    tb = Tables(spark, root)
-    seas = seasonality(spark, root).join(tb.tags.select("tag_id", F.col("name").alias("tag")), "tag_id")
-    return C.refine_top5(top5_by_peak(spark, root), seas)
+    return C.refine_top5(top5_by_peak(spark, root), seasonality(spark, root), Tables(spark, root).option_tags)
 
 
 def budget_shares(spark: SparkSession, root: str) -> DataFrame:

@@ -20,12 +20,6 @@ def _points(spark, root):
     return K.geo_points(K.current_geo_vectors(tb.interest_geo), tb.geo_areas)
 
 
-def ingest_interest_series(spark: SparkSession, root: str) -> DataFrame:
-    """Clean current Time series (latest fetch, values in range)."""
-    clean, _ = K.ingest_interest_series(Tables(spark, root).interest_time)
-    return clean
-
-
 def keywords_to_tag_time(spark: SparkSession, root: str) -> DataFrame:
     """Tag Time series from keyword series."""
     return K.keywords_to_tag_time(_series(spark, root), Tables(spark, root).tag_keywords)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from trendweave.operators import catalog as G
 from trendweave.operators import comparisons as C
 from trendweave.operators import quality as Q
 from trendweave.operators import reports as R
+from trendweave.operators.indices import run_ticket_routine
+from trendweave.operators.tickets import enriched_current_tickets
 from trendweave.plans import settings as S
 from trendweave.plans.comparisons import options_table
-from trendweave.plans.indices import run_ticket_routine
 from trendweave.session import scratch_path
 from trendweave.sources import files
 from trendweave.sources.tables import Tables
@@ -32,7 +35,7 @@ def release_reports(spark: SparkSession, root: str, country: str = S.COUNTRY) ->
     """The six reports of one country, REGION in local names."""
     tb = Tables(spark, root)
     areas = tb.geo_areas
-    routine = run_ticket_routine(spark, root)
+    routine = run_ticket_routine(enriched_current_tickets(tb), country, S.MIN_DATE)
     chart = R.chart_data(R.chart_base(routine, areas, country, S.MIN_REGIONS, S.MIN_YEAR))
     nations = R.national_names(areas)
     opts = options_table(spark, root).where(F.col("country") == country)
@@ -50,16 +53,18 @@ def release_reports(spark: SparkSession, root: str, country: str = S.COUNTRY) ->
     return {k: G.remap_labels(v, local) for k, v in out.items()}
 
 
-def publish_release(spark: SparkSession, root: str, out: str, campaign: str, country: str = S.COUNTRY) -> DataFrame:
-    """Write every report as one sorted CSV under ``out/<campaign>/<report>`` with its
+def publish_release(spark: SparkSession, root: str, out: str, campaign: str, country: str = S.COUNTRY,
+                    reports: Sequence[str] = tuple(REPORTS)) -> DataFrame:
+    """Write the chosen ``reports``, each as one sorted CSV under ``out/<campaign>/<report>`` with its
     publication name ``<country>_<campaign>_<report>.csv``; return (report, path, file).
 
     The folder holds the part file and the published copy, so readers of one
     report take ``file``, the published copy, not the whole folder.
     """
     rows = []
-    for name, df in release_reports(spark, root, country).items():
-        cols, sort = REPORTS[name]
+    made = release_reports(spark, root, country)
+    for name in reports:
+        df, (cols, sort) = made[name], REPORTS[name]
         path = f"{out.rstrip('/')}/{campaign}/{name}"
         published = f"{country}_{campaign}_{name}.csv"
         files.write_report_csv(df, path, cols, sort=sort, publish_as=published)

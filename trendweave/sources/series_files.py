@@ -19,8 +19,7 @@ def decoded_file_name(path: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def read_csv_cells(spark: SparkSession, folder: str, glob: str | None = None, max_columns: int | None = None,
-                   sep: str = ",") -> DataFrame:
+def read_csv_cells(spark: SparkSession, folder: str, glob: str | None = None, sep: str = ",") -> DataFrame:
     """Long cells of every CSV file below ``folder``: (file, line_id, column, value).
 
     ``column`` is the name from that file's own header; empty values stay empty
@@ -34,13 +33,13 @@ def read_csv_cells(spark: SparkSession, folder: str, glob: str | None = None, ma
                      F.monotonically_increasing_id().alias("line_id"))
              .where(F.length(F.regexp_replace("line", r"\s", "")) > 0))
     first = lines.groupBy("file").agg(F.min("line_id").alias("header_id"))
-    if max_columns is None:
-        max_columns = 1 + lines.join(first, (lines.file == first.file) & (lines.line_id == first.header_id), "left_semi") \
-            .select(F.max(F.size(F.split("line", sep)))).first()[0]
-    schema = ", ".join(f"c{i} STRING" for i in range(max_columns))
+    widest = lines.join(first, (lines.file == first.file) & (lines.line_id == first.header_id), "left_semi") \
+        .select(F.coalesce(F.max(F.size(F.split("line", sep))), F.lit(0))).first()[0]
+    columns = range(widest + 1)
+    schema = ", ".join(f"c{i} STRING" for i in columns)
     opts = {"sep": sep, "nullValue": "\u0000", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     parsed = lines.join(first, "file").withColumn("cells", F.from_csv("line", schema, opts))
-    arr = F.array(*[F.col(f"cells.c{i}") for i in range(max_columns)])
+    arr = F.array(*[F.col(f"cells.c{i}") for i in columns])
     parsed = parsed.withColumn("arr", arr)
     headers = parsed.where(F.col("line_id") == F.col("header_id")).select("file", F.col("arr").alias("names"))
     data = parsed.where(F.col("line_id") != F.col("header_id")).select("file", "line_id", "arr")

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType
 TABLE_NAMES = (
     "tickets", "tags", "services", "businesses", "business_services", "geo_areas",
     "provinces", "localities", "tag_keywords", "interest_time", "interest_geo",
-    "comparison_batches",
+    "comparison_batches", "option_tags",
 )
 
 

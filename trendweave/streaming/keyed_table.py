@@ -45,26 +45,19 @@ class KeyedTable:
         # A table keeps the width it was created with.
         self.bucket_width = int(last.get("bucket_width", bucket_width)) if last else int(bucket_width)
 
-    def _commits(self) -> list[dict]:
-        d = self._Path(f"{self.path}/_commits")
-        if not self._fs.exists(d):
-            return []
-        out = []
-        for st in self._fs.listStatus(d):
-            name = st.getPath().getName()
-            if name.endswith(".json"):
-                stream = self._fs.open(st.getPath())
-                try:
-                    data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-                finally:
-                    stream.close()
-                out.append(json.loads(data.decode("utf-8")))
-        return sorted(out, key=lambda c: c["version"])
-
     def last_commit(self) -> dict | None:
-        """The latest commit record ({"version", "batch"[, "buckets"]}) or None."""
-        commits = self._commits()
-        return commits[-1] if commits else None
+        """The latest commit record ({"version", "batch"[, "buckets", ...]}) or None. Only that record is read."""
+        folder = self._Path(f"{self.path}/_commits")
+        names = [st.getPath().getName() for st in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+        newest = max((n for n in names if n.endswith(".json") and not n.startswith(".")), default=None)
+        if newest is None:
+            return None
+        stream = self._fs.open(self._Path(folder, newest))
+        try:
+            data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+        finally:
+            stream.close()
+        return json.loads(data.decode("utf-8"))
 
     def bucket_of(self, key_col: str | None = None):
         """Bucket number of a key column."""
@@ -109,11 +102,12 @@ class KeyedTable:
         """Buckets holding the keys of ``rows`` (one number per bucket, bounded by the table's buckets)."""
         return [r[0] for r in rows.select(self.bucket_of().alias("b")).distinct().collect()]
 
-    def commit_buckets(self, df: DataFrame, batch, buckets: Iterable[int]) -> dict:
+    def commit_buckets(self, df: DataFrame, batch, buckets: Iterable[int], **more) -> dict:
         """Replace ``buckets`` by the rows of ``df`` (their complete new content) and record ``batch``.
 
         Other buckets keep their stored folders. Rows of ``df`` must lie in
-        ``buckets``; a listed bucket left without rows is dropped.
+        ``buckets``; a listed bucket left without rows is dropped. ``more`` is
+        kept in the commit record, so it takes effect together with the rows.
         """
         c = self.last_commit()
         version = 1 if c is None else c["version"] + 1
@@ -131,4 +125,4 @@ class KeyedTable:
             stored.pop(str(b), None)
         stored.update({b: version for b in written})
         return self._record({"version": version, "batch": batch, "bucket_width": self.bucket_width,
-                             "buckets": stored})
+                             "buckets": stored, **more})

@@ -3,11 +3,12 @@
 Each micro-batch (``foreachBatch``) compares the batch's latest row per ticket
 with the stored current row; a newer row moves the ticket from its old
 (country, tag, region, month) group to its new one, emitted as -1/+1 deltas.
-Deltas are added to the keyed count table. Ticket state is bucketed by id
-range, so a batch reads and rewrites only the buckets of its tickets; the
-count table is small (countries x tags x regions x months). State and counts are
-committed together with the batch id, so a restarted stream that re-delivers
-a batch skips it, and nothing is dropped for lateness.
+Deltas are added to the count table. Ticket state is bucketed by id range, so
+a batch reads and rewrites only the buckets of its tickets; the count table is
+small (countries x tags x regions x months). One commit record publishes state
+and counts together, so a batch that stopped half-way leaves both as they were.
+A batch delivered again changes nothing, because no row of it is newer than the
+state, and nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -32,16 +33,13 @@ class MonthlyTicketCounts:
         self.spark = spark
         self.state = KeyedTable(spark, f"{path.rstrip('/')}/state", STATE_SCHEMA, key="ticket_id",
                                 bucket_width=bucket_width)
-        self.counts = KeyedTable(spark, f"{path.rstrip('/')}/counts", COUNT_SCHEMA)
+        self.path = path.rstrip("/")
         self.regions = regions.select("locality_id", "region_code")
 
     def _group(self, df: DataFrame) -> DataFrame:
         return df.join(self.regions, "locality_id", "left")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.counts.last_commit()
-        if last is not None and last["batch"] is not None and int(last["batch"]) >= batch_id:
-            return
         w = Window.partitionBy("ticket_id").orderBy(F.col("loaded_at").desc())
         new = (batch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
                .select("ticket_id", "country", "tag_id", "locality_id", month_start("status_new_at").alias("month"),
@@ -55,15 +53,21 @@ class MonthlyTicketCounts:
         removed = old.join(changed.select("ticket_id"), "ticket_id", "left_semi")
         deltas = (self._group(changed).select(*COUNT_KEYS, F.lit(1).cast("bigint").alias("d"))
                   .unionByName(self._group(removed).select(*COUNT_KEYS, F.lit(-1).cast("bigint").alias("d"))))
-        counts = (self.counts.read().select(*COUNT_KEYS, F.col("n_tickets").alias("d")).unionByName(deltas)
+        counts = (self.result().select(*COUNT_KEYS, F.col("n_tickets").alias("d")).unionByName(deltas)
                   .groupBy(*COUNT_KEYS).agg(F.sum("d").alias("n_tickets")).where(F.col("n_tickets") > 0))
         new_state = state.join(changed.select("ticket_id"), "ticket_id", "left_anti").unionByName(changed)
-        self.state.commit_buckets(new_state, batch_id, touched)
-        self.counts.commit(counts, batch_id)
+        last = self.state.last_commit()
+        folder = f"{self.path}/counts/v={last['version'] + 1 if last else 1:08d}"
+        counts.write.mode("overwrite").parquet(folder)
+        self.state.commit_buckets(new_state, batch_id, touched, counts=folder)
         changed.unpersist()
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        """The counts of all committed batches."""
+        last = self.state.last_commit()
+        if last is None:
+            return self.spark.createDataFrame([], COUNT_SCHEMA)
+        return self.spark.read.schema(COUNT_SCHEMA).parquet(last["counts"])
 
 
 def start_monthly_counts(spark: SparkSession, source_dir: str, schema: str, table_path: str,

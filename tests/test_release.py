@@ -17,3 +17,29 @@ def test_published_map_equals_map_report_with_local_names(spark, sf001):
     assert_same_rows(got, expected, "map")
     keys = [(t, r) for t, r, _ in got]
     assert keys == sorted(keys), "published rows are sorted by TAG, REGION"
+
+
+def test_planted_faults_are_counted_and_repaired(spark, tmp_path):
+    # Report files written for the test, one fault each.
+    good = "TAG,REGION,Score\na,Nord,1.5\nb,Süd,NA\n"
+    chart = "TAG,REGION,Year,Month,Index,Country_chosen\na,Nord,2020,{month},{index},0\na,{region},2020,3,0.5,1\n"
+    contents = {
+        "map": good.replace(",", ";"),
+        "chart": chart.format(month=12, index="7 %", region="Sued"),
+        "table": chart.replace("Index", "Share").format(month=0, index=0.25, region="Süd"),
+        "overview": "category_id,Year,REGION,option,Distribution\n1,2020,Nord,x,0.5\n1,2020,Nord,y,0.5\n1,2020,Süd,x,1\n",
+    }
+    paths = {}
+    for name, text in contents.items():
+        paths[name] = str(tmp_path / f"{name}.csv")
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+    regions = spark.createDataFrame([("Nord",), ("Süd",)], "name string")
+    found = release.validate_reports(spark, paths, regions, str(tmp_path / "out")).collect()
+    assert {(r.report, r.check): (r.issues, r.fixed) for r in found if r.issues} == {
+        ("map", "separator"): (1, 1), ("chart", "labels"): (2, 1), ("chart", "value_types"): (2, 0),
+        ("table", "columns"): (1, 1), ("overview", "label_counts"): (1, 0)}
+    back = spark.read.option("header", True).csv(str(tmp_path / "out/chart"))
+    assert {r.REGION for r in back.collect()} == {"Nord", "Süd"}
+    assert spark.read.option("header", True).csv(str(tmp_path / "out/map")).columns == ["TAG", "REGION", "Score"]
+    assert "Distribution_of_tickets" in spark.read.option("header", True).csv(str(tmp_path / "out/table")).columns
+    assert not (tmp_path / "out/overview").exists()

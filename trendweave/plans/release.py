@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from trendweave.operators.tickets import enriched_current_tickets
 from trendweave.plans import settings as S
 from trendweave.plans.comparisons import options_table
 from trendweave.session import scratch_path
-from trendweave.sources import files
+from trendweave.sources import files, storage
 from trendweave.sources.tables import Tables
 
 # Column order and sort order of each published report.
@@ -32,14 +32,23 @@ REPORTS = {
 
 
 def release_reports(spark: SparkSession, root: str, country: str = S.COUNTRY) -> dict[str, DataFrame]:
-    """The six reports of one country, REGION in local names."""
+    """The six reports of one country, REGION in local names.
+
+    The chart and the option series, from which the others follow, are computed once and stored.
+    """
     tb = Tables(spark, root)
+    folder = scratch_path(spark, "release-steps")
+
+    def once(df: DataFrame, name: str) -> DataFrame:
+        storage.save_snapshot(df, folder, name)
+        return storage.load_snapshot(spark, folder, name)
+
     areas = tb.geo_areas
     routine = run_ticket_routine(enriched_current_tickets(tb), country, S.MIN_DATE)
-    chart = R.chart_data(R.chart_base(routine, areas, country, S.MIN_REGIONS, S.MIN_YEAR))
+    chart = once(R.chart_data(R.chart_base(routine, areas, country, S.MIN_REGIONS, S.MIN_YEAR)), "chart")
     nations = R.national_names(areas)
-    opts = options_table(spark, root).where(F.col("country") == country)
-    overview = C.category_overview(opts, areas)
+    opts = once(options_table(spark, root).where(F.col("country") == country), "options")
+    overview = once(C.category_overview(opts, areas), "overview")
     nat_names = areas.where("is_national").select("country", F.col("name_en").alias("REGION"))
     out = {
         "chart": chart,
@@ -91,46 +100,61 @@ def build_release(spark: SparkSession, root: str) -> DataFrame:
     return out_df
 
 
-# Rule sets of the published reports: allowed labels and value types per column.
-def chart_rules(spark: SparkSession, areas: DataFrame, country: str):
-    regions = areas.where(F.col("country") == country).select(F.lit("REGION").alias("column"),
-                                                              F.col("name_local").alias("value"))
-    labels = regions.unionByName(Q.allowed_labels(spark, {"Month": range(12), "Country_chosen": [0, 1]}))
-    types = {"Index": ("dec", 0, 1), "Year": ("int",), "Month": ("int", 0, 11), "Country_chosen": ("int", 0, 1),
-             "TAG": ("str",), "REGION": ("str",)}
-    return labels, types
+# Value types of the reports' columns, with inclusive bounds.
+VALUE_TYPES = {
+    "Year": ("int",), "year": ("int",), "category_id": ("int",), "Month": ("int", 0, 11), "Max": ("int", 0, 11), "Min": ("int", 0, 11),
+    "Rank": ("int", 1, 5), "Country_chosen": ("int", 0, 1), "Index": ("dec", 0, 1), "Distribution_of_tickets": ("dec", 0, 1),
+    "Distribution": ("dec", 0, 1), "Percentage": ("dec", 0), "Score": ("dec", 0), "Demand_factor_max_to_min": ("dec", 0),
+}
+# Reports in which every region has equally many rows.
+BALANCED = ("overview",)
 
 
-def validate_release(spark: SparkSession, root: str) -> DataFrame:
-    """Check the published reports against their rules, repair labels, and count issues and fixes.
+def validate_reports(spark: SparkSession, reports: Mapping[str, str], regions: DataFrame, out: str) -> DataFrame:
+    """Check report files against their rules, repair what can be repaired, and count both.
 
-    Returns (report, check, issues, fixed): header columns, label values, value
-    types and label balance for the chart, table and map; invalid region
-    labels are repaired when exactly one allowed label is unused.
+    ``reports`` maps the name of a report to its file, ``regions`` has the allowed region labels in
+    one column. Checks: separator (a file separated by semicolons is rewritten), columns (renamed by
+    position when only names differ, else reordered, dropped or added as null), labels (regions are
+    repaired when exactly one allowed label is unused), label_counts and value_types. A report with a
+    repair is written to ``out/<report>``. Returns (report, check, issues, fixed).
     """
+    labels = regions.select(F.lit("REGION").alias("column"), F.col(regions.columns[0]).alias("value")).unionByName(
+        Q.allowed_labels(spark, {"Month": range(12), "Country_chosen": [0, 1]}))
+    found = []
+    for report, path in reports.items():
+        columns = REPORTS[report][0]
+        headers, separator = files.read_headers(spark, path), ","
+        if not Q.check_separator(headers, ",", len(columns)).first()["ok"]:
+            separator = ";" if Q.check_separator(headers, ";", len(columns)).first()["ok"] else ","
+            headers = files.read_headers(spark, path, sep=separator)
+            found.append((report, "separator", 1, int(separator == ";")))
+        else:
+            found.append((report, "separator", 0, 0))
+        names = headers.first()["columns"]
+        text = files.read_report_text(spark, path, [f"{k}" for k in range(len(names))], sep=separator).toDF(*names)
+        wrong = Q.check_columns(headers, columns).count()
+        if wrong and len(names) == len(columns) and set(names) != set(columns):
+            text = text.toDF(*columns)
+        text = Q.conform_columns(text, columns)
+        found.append((report, "columns", wrong, wrong))
+        rows = F.coalesce(F.sum("n_rows"), F.lit(0))
+        bad_labels = Q.check_labels(text.na.drop(subset=["REGION"]), labels).select(rows).first()[0]
+        fixed = Q.fix_labels(text, "REGION", regions)
+        left = Q.check_labels(fixed.na.drop(subset=["REGION"]), labels).select(rows).first()[0] if bad_labels else 0
+        found.append((report, "labels", bad_labels, bad_labels - left))
+        uneven = Q.check_label_counts(fixed, "REGION").count() if report in BALANCED else 0
+        found.append((report, "label_counts", uneven, 0))
+        types = {c: VALUE_TYPES[c] for c in columns if c in VALUE_TYPES}
+        found.append((report, "value_types", Q.check_value_types(fixed, types).select(rows).first()[0], 0))
+        if any(r[0] == report and r[3] for r in found):
+            files.write_report_csv(fixed, f"{out}/{report}", columns, sort=REPORTS[report][1])
+    return spark.createDataFrame(found, "report string, check string, issues bigint, fixed bigint")
+
+
+def validate_release(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all reports of the standard country and validate them."""
     out = scratch_path(spark, "release")
     written = {r["report"]: r["file"] for r in publish_release(spark, root, out, "trends").collect()}
-    areas = Tables(spark, root).geo_areas
-    labels, types = chart_rules(spark, areas, S.COUNTRY)
-    allowed_regions = labels.where(F.col("column") == "REGION").select("value")
-    checks = []
-    for report in ["chart", "table", "map"]:
-        cols = REPORTS[report][0]
-        headers = files.read_headers(spark, written[report])
-        col_issues = Q.check_columns(headers, cols).select(F.count("*")).scalar()
-        text = files.read_report_text(spark, written[report], cols)
-        label_issues = Q.check_labels(text, labels).select(F.coalesce(F.sum("n_rows"), F.lit(0))).scalar()
-        type_issues = Q.check_value_types(text, {k: v for k, v in types.items() if k in cols}).select(
-            F.coalesce(F.sum("n_rows"), F.lit(0))).scalar()
-        fixed = Q.fix_labels(text, "REGION", allowed_regions)
-        ok = allowed_regions.withColumnRenamed("value", "REGION")
-        before = text.where(F.col("REGION").isNotNull()).join(ok, "REGION", "left_anti").select(F.count("*")).scalar()
-        after = fixed.where(F.col("REGION").isNotNull()).join(ok, "REGION", "left_anti").select(F.count("*")).scalar()
-        n_fixed = before - after
-        checks.append(spark.range(1).select(
-            F.lit(report).alias("report"), col_issues.alias("column_issues"), label_issues.alias("label_issues"),
-            type_issues.alias("type_issues"), n_fixed.alias("labels_fixed")))
-    res = checks[0]
-    for c in checks[1:]:
-        res = res.unionByName(c)
-    return res
+    regions = Tables(spark, root).geo_areas.where(F.col("country") == S.COUNTRY).select("name_local")
+    return validate_reports(spark, written, regions, f"{out}/repaired")

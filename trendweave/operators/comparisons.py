@@ -77,30 +77,29 @@ def standing_keywords(stitched: DataFrame) -> DataFrame:
     """(category_id, category, option, keyword): the keyword that stands for each option.
 
     It has the highest mean stitched value in the national area (ties:
-    smallest keyword); a lone keyword takes it without comparison. Options
-    without national rows have none. The per-keyword statistics are small,
+    smallest keyword); a lone keyword takes it without comparison, also without
+    national rows. Of several keywords without a national value none stands and
+    the option has no row. The per-keyword statistics are small,
     so the result is one row per option without touching the series again.
     """
     nat = F.col("geo_code") == F.col("country")
     kw = stitched.groupBy("category_id", "option", "keyword").agg(
         F.min("category").alias("category"),
-        F.avg(F.when(nat, F.col("value"))).alias("nat_mean"), F.bool_or(nat).alias("has_nat"))
+        F.avg(F.when(nat, F.col("value"))).alias("nat_mean"))
     opt = kw.groupBy("category_id", "option").agg(
         F.min("category").alias("category"),
-        F.count("*").alias("n_kw"), F.min("keyword").alias("only"), F.bool_or("has_nat").alias("has_nat"),
+        F.count("*").alias("n_kw"), F.min("keyword").alias("only"),
         F.min(F.when(F.col("nat_mean").isNotNull(),
                      F.struct((-F.col("nat_mean")).alias("neg"), F.col("keyword").alias("kw")))).alias("best"))
-    return (opt.where("has_nat")
-            .select("category_id", "category", "option",
-                    F.when(F.col("n_kw") == 1, F.col("only")).otherwise(F.col("best.kw")).alias("keyword"))
+    return (opt.select("category_id", "category", "option",
+                       F.when(F.col("n_kw") == 1, F.col("only")).otherwise(F.col("best.kw")).alias("keyword"))
             .where(F.col("keyword").isNotNull()))
 
 
 def best_keyword_per_option(stitched: DataFrame) -> DataFrame:
     """The stitched series of each option's standing keyword, in every area.
 
-    See ``standing_keywords`` for the choice; options without national rows
-    are dropped.
+    See ``standing_keywords`` for the choice.
     """
     standing = standing_keywords(stitched).drop("category")
     return stitched.join(standing, ["category_id", "option", "keyword"])

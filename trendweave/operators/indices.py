@@ -77,6 +77,16 @@ def category_tags(tags: DataFrame, categories: Mapping[str, Sequence[str]], coun
     return out
 
 
+def region_and_nation_counts(tickets: DataFrame, country: str, keys: Sequence[str]) -> DataFrame:
+    """Tickets per ``keys`` and region, and under the country code those of all regions and of none.
+
+    The tickets are counted once; the nation adds up the counts of the regions.
+    """
+    counted = tickets.groupBy("region_code", *keys).agg(F.count("*").alias("n"))
+    return (counted.withColumn("region_code", F.explode(F.array("region_code", F.lit(country))))
+            .where(F.col("region_code").isNotNull()).groupBy("region_code", *keys).agg(F.sum("n").alias("n_tickets")))
+
+
 def tag_comparison_index(enriched: DataFrame, tags: DataFrame, country: str, min_date,
                          categories: Mapping[str, Sequence[str]]) -> DataFrame:
     """A category's tags on one 0-100 scale per region and nationally, month by month.
@@ -89,11 +99,7 @@ def tag_comparison_index(enriched: DataFrame, tags: DataFrame, country: str, min
     t = (enriched.where(since("status_new_at", min_date))
          .join(cats.select("category", "tag_id"), "tag_id")
          .withColumn("date", month_start("status_new_at")))
-    regional = t.where(F.col("region_code").isNotNull()).groupBy("category", "region_code", "tag_id", "date").agg(
-        F.count("*").alias("n_tickets"))
-    national = (t.groupBy("category", "tag_id", "date").agg(F.count("*").alias("n_tickets"))
-                .withColumn("region_code", F.lit(country)))
-    counts = regional.unionByName(national)
+    counts = region_and_nation_counts(t, country, ["category", "tag_id", "date"])
     observed = counts.select("category", "region_code", "date").distinct()
     grid = observed.join(cats.select("category", "tag_id"), "category")
     full = (grid.join(counts, ["category", "region_code", "tag_id", "date"], "left")
@@ -115,11 +121,7 @@ def option_comparison_index(enriched: DataFrame, country: str, tag_terms: Sequen
          .withColumn("option", classify_text("fields", options))
          .where(F.col("option").isin(labels))
          .withColumn("date", month_start("status_new_at")))
-    regional = (t.where(F.col("region_code").isNotNull())
-                .groupBy("region_code", "option", "date").agg(F.count("*").alias("n_tickets")))
-    national = (t.groupBy("option", "date").agg(F.count("*").alias("n_tickets"))
-                .withColumn("region_code", F.lit(country)))
-    counts = regional.unionByName(national)
+    counts = region_and_nation_counts(t, country, ["option", "date"])
     grid = (counts.select("region_code", "date").distinct()
             .withColumn("option", F.explode(F.array(*[F.lit(x) for x in labels]))))
     full = (grid.join(counts, ["region_code", "option", "date"], "left")

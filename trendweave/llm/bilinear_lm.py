@@ -36,7 +36,7 @@ class Network(NamedTuple):
 
     def predict(self, before: np.ndarray) -> np.ndarray:
         """The vectors that contexts, given as rows of classes, predict for the next class."""
-        return np.einsum("tnd,nd->td", self.context[before], self.place, optimize=False)
+        return sum((self.context * place)[column] for place, column in zip(self.place, before.T))
 
     def log_probabilities(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Natural logarithm of each next class's probability, normalised over all classes."""
@@ -55,31 +55,30 @@ def new_network(shares: np.ndarray, places: int, size: int, seed: int) -> Networ
                    np.log(shares).astype(np.float32))
 
 
-def _row_sums(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """Add ``rows`` to the rows ``at`` of ``table``; these may repeat."""
-    order = np.argsort(at.astype(np.int16), kind="stable")
-    ordered = at[order]
-    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-    table[ordered[starts]] += np.add.reduceat(rows[order], starts, axis=0)
-
-
-def train_step(net: Network, squares: Network, before: np.ndarray, after: np.ndarray, noise: np.ndarray, shares: np.ndarray, rate: float) -> None:
-    """One step of noise-contrastive estimation with the same noise classes for the whole batch."""
-    predicted = net.predict(before)
-    expected = np.log(len(noise) * shares).astype(np.float32)
-    sigmoid = lambda x: 1 / (1 + np.exp(-x))
-    true = sigmoid((predicted * net.target[after]).sum(axis=1) + net.bias[after] - expected[after]) - 1
-    false = sigmoid(predicted @ net.target[noise].T + net.bias[noise] - expected[noise])
-    steps = Network(*map(np.zeros_like, net))
-    _row_sums(steps.target, after, true[:, None] * predicted)
-    np.add.at(steps.target, noise, false.T @ predicted)
-    steps.bias[:] = np.bincount(after, true, len(shares)) + np.bincount(noise, false.sum(axis=0), len(shares))
-    pull = true[:, None] * net.target[after] + false @ net.target[noise]
-    for place in range(before.shape[1]):
-        _row_sums(steps.context, before[:, place], pull * net.place[place])
-        steps.place[place] = (pull * net.context[before[:, place]]).sum(axis=0)
+def _row_sums(at: np.ndarray, rows: np.ndarray, length: int) -> np.ndarray:
+    """A table of ``length`` rows with the sum of those ``rows`` that belong ``at`` each."""
+    width = rows.shape[-1]
+    cells = at[..., None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), rows.ravel(), length * width).reshape(length, width)
+
+
+def train_step(net: Network, squares: Network, before: np.ndarray, after: np.ndarray, noise: np.ndarray, expected: np.ndarray, rate: float) -> None:
+    """One step of noise-contrastive estimation with the same noise classes for the whole batch.
+
+    ``expected`` has the logarithm of how often each class is expected among the noise.
+    """
+    predicted, right, wrong = net.predict(before), net.target[after], net.target[noise]
+    true = 1 / (1 + np.exp(expected[after] - net.bias[after] - np.einsum("td,td->t", predicted, right))) - 1
+    false = 1 / (1 + np.exp((expected - net.bias)[noise] - predicted @ wrong.T))
+    pull = true[:, None] * right + false @ wrong
+    classes = np.concatenate([after, noise])
+    steps = Network(
+        _row_sums(before.T, pull * net.place[:, None], len(net.context)),
+        _row_sums(classes, np.concatenate([true[:, None] * predicted, false.T @ predicted]), len(net.target)),
+        np.stack([np.einsum("td,td->d", pull, net.context[column]) for column in before.T]),
+        np.bincount(classes, np.concatenate([true, false.sum(axis=0)]), len(net.bias)))
     for value, square, step in zip(net, squares, steps):
-        step /= len(after)
+        step = (step / len(after)).astype(np.float32)
         square += step * step
         value -= rate * step / np.sqrt(square + 1e-8)
 
@@ -116,6 +115,11 @@ class Vocabulary:
         return classes, at, others
 
 
+def as_classes(stored_classes: pa.BinaryScalar) -> np.ndarray:
+    """The classes of a text from their stored form."""
+    return np.frombuffer(stored_classes.as_buffer(), "<u2").astype(np.int64)
+
+
 def ending_class(word: bytes) -> int:
     """Class of a word by its last two bytes."""
     return zlib.crc32(word[-2:]) % ENDING_CLASSES
@@ -139,9 +143,14 @@ def count_words(docs: DataFrame, text_col: str, most_held: int = 500_000) -> Dat
     return docs.select(text_bytes(text_col)).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, text_col: str, vocabulary: Vocabulary, shares: np.ndarray, places: int, size: int, seed: int,
-          rounds: int, batch: int = 1024, noise: int = 48, rate: float = 0.1) -> Network:
-    """Train on all texts: in every round each task starts from the mean of the last round's parameters."""
+def train(texts: DataFrame, shares: np.ndarray, places: int, size: int, seed: int, rounds: int, batch: int = 1024,
+          noise: int = 48, rate: float = 0.1) -> Network:
+    """Train on all texts, given as the column ``classes``; ``shares`` has how often each class occurs.
+
+    In every round each task starts from the mean of the last round's parameters.
+    """
+    expected = np.log(noise * shares).astype(np.float32)
+
     def flat(net: Network, weight: float) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"weight": [float(weight)], "values": [np.concatenate([v.ravel() for v in net]).astype("<f4").tobytes()]})
 
@@ -154,12 +163,11 @@ def train(docs: DataFrame, text_col: str, vocabulary: Vocabulary, shares: np.nda
         squares = Network(*map(np.zeros_like, net))
         for part in batches:
             for at in range(0, part.num_rows, 64):
-                texts = [vocabulary.encode(text.as_py())[0] for text in part.column(0)[at:at + 64]]
-                before, after = in_context(texts, places, vocabulary.size)
+                before, after = in_context([as_classes(text) for text in part.column(0)[at:at + 64]], places, len(shares))
                 order = random.permutation(len(after))
                 for k in range(0, len(order), batch):
                     rows = order[k:k + batch]
-                    train_step(net, squares, before[rows], after[rows], random.choice(len(shares), noise, p=shares), shares, rate)
+                    train_step(net, squares, before[rows], after[rows], random.choice(len(shares), noise, p=shares), expected, rate)
                 seen += len(after)
         if seen:
             yield flat(net, seen)
@@ -174,7 +182,7 @@ def train(docs: DataFrame, text_col: str, vocabulary: Vocabulary, shares: np.nda
 
     start = new_network(shares, places, size, seed)
     for _ in range(rounds):
-        learned = docs.select(text_bytes(text_col)).mapInArrow(learn, "weight double, values binary")
+        learned = texts.select("classes").mapInArrow(learn, "weight double, values binary")
         means = learned.repartition(16).mapInArrow(average, "weight double, values binary").collect()
         if means:
             start = unflat(sum(w * np.frombuffer(v, "<f4").astype(float) for w, v in means) / sum(w for w, _ in means))
@@ -206,39 +214,47 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             kinds[vocabulary.own + ending_class(word)] -= 1
             totals[k] = n
     shares = (totals + 1) / (totals + 1).sum()
-    network = train(training, text_col, vocabulary, shares, places, size, seed, rounds if tokens else 0)
     log_counts = np.log10(vocabulary.counts + 1)
     class_logs = np.where(np.arange(vocabulary.size) < vocabulary.own, 0.0, np.log10(totals + kinds + 1))
 
     id_type = docs.schema[id_col].dataType
     word_count = pa.struct([("word", pa.binary()), ("times", pa.int64())])
     schema = pa.schema([("id", to_arrow_type(id_type)), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("known", pa.int64()),
-                        ("log_counts", pa.float64()), ("log_text", pa.float64()), ("others", pa.list_(word_count))])
+                        ("log_counts", pa.float64()), ("log_words", pa.float64()), ("classes", pa.binary()), ("others", pa.list_(word_count))])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for part in batches:
                 for key, held, text in zip(*part.columns):
                     classes, at, others = vocabulary.encode(text.as_py())
                     found = at[at >= 0]
                     shared = found[vocabulary.classes[found] >= vocabulary.own] if len(found) else found
-                    before, after = in_context([classes], places, vocabulary.size)
-                    text_log = sum(float(network.log_probabilities(before[k:k + 8192], after[k:k + 8192]).sum(dtype=float))
-                                   for k in range(0, len(after), 8192)) / np.log(10)
-                    text_log += log_counts[shared].sum() - class_logs[classes].sum()
-                    yield (key.as_py(), held.as_py(), len(at), len(found), float(log_counts[found].sum()), text_log,
-                           [{"word": w, "times": n} for w, n in Counter(others).items()])
+                    within = log_counts[shared].sum() - class_logs[classes].sum()
+                    yield (key.as_py(), held.as_py(), len(at), len(found), float(log_counts[found].sum()), float(within),
+                           classes.astype("<u2").tobytes(), [{"word": w, "times": n} for w, n in Counter(others).items()])
 
         yield from to_batches(rows(), schema, max_rows=512)
 
-    scored = docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), text_bytes(text_col)).mapInArrow(score, (
-        f"id {id_type.simpleString()}, held_out boolean, n_tokens long, known long, log_counts double, log_text double, "
-        "others array<struct<word:binary,times:long>>"))
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    rare = (scored.select("row", F.inline("others")).join(counts, "word").groupBy("row")
+    encoded = docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), text_bytes(text_col)).mapInArrow(encode, (
+        f"id {id_type.simpleString()}, held_out boolean, n_tokens long, known long, log_counts double, log_words double, "
+        "classes binary, others array<struct<word:binary,times:long>>"))
+    encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
+    network = train(encoded.where("not held_out"), shares, places, size, seed, rounds if tokens else 0)
+
+    @F.arrow_udf("double")
+    def log_classes(texts: pa.Array) -> pa.Array:
+        def log_text(text: pa.BinaryScalar) -> float:
+            before, after = in_context([as_classes(text)], places, len(shares))
+            return sum(float(network.log_probabilities(before[k:k + 1024], after[k:k + 1024]).sum(dtype=float))
+                       for k in range(0, len(after), 1024)) / np.log(10)
+
+        return pa.array([log_text(text) for text in texts], pa.float64())
+
+    rare = (encoded.select("row", F.inline("others")).join(counts, "word").groupBy("row")
             .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs")))
     rare_logs = F.coalesce("rare_logs", F.lit(0.0))
-    return scored.drop("others").join(rare, "row", "left").select(
+    scored = encoded.withColumn("log_text", F.col("log_words") + log_classes("classes")).drop("others", "classes")
+    return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + rare_logs - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),

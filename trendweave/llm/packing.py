@@ -46,7 +46,7 @@ class WordTokenizer:
     tokenizer; it encodes all other words. Ids are little-endian unsigned 32-bit numbers.
     """
 
-    def __init__(self, definition: str, most_words: int = 1_000_000) -> None:
+    def __init__(self, definition: str, most_words: int = 600_000) -> None:
         import regex
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel

@@ -35,11 +35,19 @@ def test_counts_match_and_context_beats_single_words(documents):
 
 
 def test_probabilities_are_normalised():
-    vocabulary = Vocabulary([(b"", 5), (b"a", 3), (b"b", 2)], class_words=2)
+    vocabulary = Vocabulary([(b"", 5), (b"a", 3), (b"b", 2)])
     network = new_network(np.full(vocabulary.size, 1 / vocabulary.size), 3, 8, seed=1)
     before = np.random.default_rng(0).integers(0, vocabulary.size + 1, (5, 3))
     every = [np.exp(network.log_probabilities(before, np.full(5, k))) for k in range(vocabulary.size)]
-    assert vocabulary.size == 2 + ENDING_CLASSES and np.allclose(sum(every), 1, atol=1e-5)
+    assert vocabulary.size == 3 + ENDING_CLASSES and np.allclose(sum(every), 1, atol=1e-5)
+
+
+def test_context_tells_apart_words_beyond_the_most_frequent(documents):
+    # Made-up words: each opener is followed by its own closer, and all openers, like all closers, end alike.
+    random.seed(6)
+    texts = [" ".join(f"{k}left {k}right" for k in random.choices(range(600), k=40)) for _ in range(1500)]
+    rows = score_texts(documents(texts).repartition(2), F.col("doc_id") % 7 == 2).where("held_out").collect()
+    assert sum(r.score - r.base_score for r in rows) > 0.6 * sum(r.n_tokens for r in rows)
 
 
 def test_tables_without_training_rows(documents):

@@ -1,11 +1,11 @@
 """Score texts with a log-bilinear neural language model trained by noise-contrastive estimation.
 
-Words are counted over all training documents. The most frequent words are classes of the network;
-all other words share classes by their ending, and a word's probability within its class comes from
-its count. The network predicts the next class from the classes before it. Every task trains it on
-its own documents and the parameters are averaged, so training covers the whole corpus and only one
-small set of parameters reaches the driver. Batched matrix products then give the normalised
-probability of every token.
+Words are counted over all training documents. Every frequent word has learned vectors of its own, as
+context and as target. Rare words share vectors by their ending, and only there a word's count gives its
+part of the probability. Neighbours in frequency form groups: the network predicts the next word's group
+from the words before it, then the word within the group, so both levels are normalised by small matrix
+products. Every task trains on its own documents and the changes are averaged, so training covers the
+whole corpus and only one set of parameters reaches the driver.
 """
 
 from __future__ import annotations
@@ -26,61 +26,112 @@ END = b""
 ENDING_CLASSES = 64
 
 
-class Network(NamedTuple):
-    """Parameters: context and target vectors of the classes, weights of the context places, biases."""
+class Parameters(NamedTuple):
+    """Vectors of the words as context and as target, word biases, the same for groups, weights of the context places."""
 
     context: np.ndarray
     target: np.ndarray
-    place: np.ndarray
     bias: np.ndarray
+    group_target: np.ndarray
+    group_bias: np.ndarray
+    place: np.ndarray
+
+
+def _log_shares(predicted: np.ndarray, target: np.ndarray, bias: np.ndarray, picked: np.ndarray, most_rows: int = 2048) -> np.ndarray:
+    """Natural logarithm of each picked target's probability, normalised over all given targets."""
+    logs = np.empty(len(picked), np.float32)
+    for k in range(0, len(picked), most_rows):
+        scores = predicted[k:k + most_rows] @ target.T + bias
+        scores -= scores.max(axis=1)[:, None]
+        own = scores[np.arange(len(scores)), picked[k:k + most_rows]]
+        logs[k:k + most_rows] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+    return logs
+
+
+class Network:
+    """Parameters, and the groups of consecutive words: ``starts`` has the first word of each and the end."""
+
+    def __init__(self, values: Parameters, starts: np.ndarray) -> None:
+        self.values, self.starts, self.sizes = values, starts, np.diff(starts)
+        self.group = np.repeat(np.arange(len(self.sizes)), self.sizes)
 
     def predict(self, before: np.ndarray) -> np.ndarray:
-        """The vectors that contexts, given as rows of classes, predict for the next class."""
-        return sum((self.context * place)[column] for place, column in zip(self.place, before.T))
+        """The vectors that contexts, given as rows of words, predict for the next word."""
+        return sum(self.values.context[column] * place for place, column in zip(self.values.place, before.T))
 
     def log_probabilities(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each next class's probability, normalised over all classes."""
-        scores = self.predict(before) @ self.target.T + self.bias
-        top = scores.max(axis=1)
-        picked = scores[np.arange(len(after)), after] - top
-        np.exp(np.subtract(scores, top[:, None], out=scores), out=scores)
-        return picked - np.log(scores.sum(axis=1))
+        """Natural logarithm of each next word's probability: its group's, and its own within the group."""
+        net, predicted, groups = self.values, self.predict(before), self.group[after]
+        logs = _log_shares(predicted, net.group_target, net.group_bias, groups)
+        order = np.argsort(groups, kind="stable")
+        bounds = np.searchsorted(groups[order], np.arange(len(self.starts)))
+        for k in np.flatnonzero((np.diff(bounds) > 0) & (self.sizes > 1)):
+            rows, words = order[bounds[k]:bounds[k + 1]], slice(self.starts[k], self.starts[k + 1])
+            logs[rows] += _log_shares(predicted[rows], net.target[words], net.bias[words], after[rows] - self.starts[k])
+        return logs
+
+
+def group_starts(shares: np.ndarray) -> np.ndarray:
+    """First word of each group and the end: about as many groups as the root of the word count, small where words are frequent."""
+    mass = np.cumsum(np.sqrt(shares))
+    groups = np.floor(mass / mass[-1] * np.sqrt(len(shares)) * (1 - 1e-9))
+    return np.concatenate([[0], np.flatnonzero(np.diff(groups)) + 1, [len(shares)]])
 
 
 def new_network(shares: np.ndarray, places: int, size: int, seed: int) -> Network:
-    """A network that starts as the distribution ``shares``; one more context class stands before a text."""
+    """A network that starts as the distribution ``shares``; one more context word stands before a text."""
     random = np.random.default_rng(seed)
     vectors = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
-    return Network(vectors(len(shares) + 1, size), vectors(len(shares), size), np.ones((places, size), np.float32) / places,
-                   np.log(shares).astype(np.float32))
+    starts = group_starts(shares)
+    groups = np.add.reduceat(shares, starts[:-1])
+    return Network(Parameters(vectors(len(shares) + 1, size), vectors(len(shares), size), np.log(shares).astype(np.float32),
+                              vectors(len(groups), size), np.log(groups).astype(np.float32), np.ones((places, size), np.float32) / places), starts)
+
 
+def _descend(value: np.ndarray, square: np.ndarray, at: np.ndarray, steps: np.ndarray, rate: float) -> None:
+    """Move the rows ``at`` against the sums of their steps, each number at its own adaptive rate."""
+    order = np.argsort(at)
+    at = at[order]
+    first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+    rows, step = at[first], np.add.reduceat(steps[order], first, axis=0)
+    squares = square[rows] + step * step
+    square[rows] = squares
+    value[rows] -= rate * step / np.sqrt(squares + 1e-8)
 
-def _row_sums(at: np.ndarray, rows: np.ndarray, length: int) -> np.ndarray:
-    """A table of ``length`` rows with the sum of those ``rows`` that belong ``at`` each."""
-    width = rows.shape[-1]
-    cells = at[..., None] * width + np.arange(width)
-    return np.bincount(cells.ravel(), rows.ravel(), length * width).reshape(length, width)
 
+def _contrast(target: np.ndarray, bias: np.ndarray, predicted: np.ndarray, after: np.ndarray, noise: np.ndarray,
+              expected: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Steps that tell the true targets from noise which all rows share: for ``predicted``, then rows, vectors and biases.
 
-def train_step(net: Network, squares: Network, before: np.ndarray, after: np.ndarray, noise: np.ndarray, expected: np.ndarray, rate: float) -> None:
-    """One step of noise-contrastive estimation with the same noise classes for the whole batch.
+    ``expected`` has the logarithm of how often each target is expected among the noise.
+    """
+    right, wrong = target[after], target[noise]
+    true = 1 / (1 + np.exp(expected[after] - bias[after] - np.einsum("td,td->t", predicted, right))) - 1
+    false = 1 / (1 + np.exp((expected[noise] - bias[noise]) - predicted @ wrong.T))
+    steps = np.concatenate([true[:, None] * predicted, false.T @ predicted])
+    return true[:, None] * right + false @ wrong, np.concatenate([after, noise]), steps, np.concatenate([true, false.sum(axis=0)])
+
+
+def train_step(network: Network, squares: Parameters, before: np.ndarray, after: np.ndarray, noise: np.ndarray, expected: np.ndarray,
+               group_expected: np.ndarray, rate: float) -> None:
+    """One step of noise-contrastive estimation for words and for their groups, with the same noise words for the whole batch.
 
-    ``expected`` has the logarithm of how often each class is expected among the noise.
+    Words are told from noise of all groups, which also gives their shares within a group.
     """
-    predicted, right, wrong = net.predict(before), net.target[after], net.target[noise]
-    true = 1 / (1 + np.exp(expected[after] - net.bias[after] - np.einsum("td,td->t", predicted, right))) - 1
-    false = 1 / (1 + np.exp((expected - net.bias)[noise] - predicted @ wrong.T))
-    pull = true[:, None] * right + false @ wrong
-    classes = np.concatenate([after, noise])
-    steps = Network(
-        _row_sums(before.T, pull * net.place[:, None], len(net.context)),
-        _row_sums(classes, np.concatenate([true[:, None] * predicted, false.T @ predicted]), len(net.target)),
-        np.stack([np.einsum("td,td->d", pull, net.context[column]) for column in before.T]),
-        np.bincount(classes, np.concatenate([true, false.sum(axis=0)]), len(net.bias)))
-    for value, square, step in zip(net, squares, steps):
-        step = (step / len(after)).astype(np.float32)
-        square += step * step
-        value -= rate * step / np.sqrt(square + 1e-8)
+    net, count = network.values, np.float32(len(after))
+    predicted = network.predict(before)
+    pull, at, steps, biases = _contrast(net.target, net.bias, predicted, after, noise, expected)
+    group_pull, group_at, group_steps, group_biases = _contrast(
+        net.group_target, net.group_bias, predicted, network.group[after], network.group[noise], group_expected)
+    pull = (pull + group_pull) / count
+    place_steps = np.stack([np.einsum("td,td->d", pull, net.context[column]) for column in before.T])
+    context_steps = (pull * net.place[:, None]).reshape(-1, pull.shape[1])
+    _descend(net.context, squares.context, before.T.ravel(), context_steps, rate)
+    _descend(net.target, squares.target, at, steps / count, rate)
+    _descend(net.bias, squares.bias, at, biases / count, rate)
+    _descend(net.group_target, squares.group_target, group_at, group_steps / count, rate)
+    _descend(net.group_bias, squares.group_bias, group_at, group_biases / count, rate)
+    _descend(net.place, squares.place, np.arange(len(net.place)), place_steps, rate)
 
 
 def in_context(texts: list[np.ndarray], places: int, outside: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,32 +143,28 @@ def in_context(texts: list[np.ndarray], places: int, outside: int) -> tuple[np.n
 
 
 class Vocabulary:
-    """Frequent words with their counts and classes; all other words have a class by their ending."""
+    """Numbers of the frequent words, from the most frequent on, and after them one number per ending for all other words."""
 
-    def __init__(self, frequent: list[tuple[bytes, int]], class_words: int) -> None:
+    def __init__(self, frequent: list[tuple[bytes, int]]) -> None:
         self.index = {word: k for k, (word, _) in enumerate(frequent)}
         self.counts = np.array([n for _, n in frequent], float)
-        own = [END, *(w for w, _ in frequent if w != END)][:class_words]
-        classes = {word: k for k, word in enumerate(own)}
-        self.own = len(own)
-        self.classes = np.array([classes.get(w, self.own + ending_class(w)) for w, _ in frequent], np.int64)
+        self.own = len(frequent)
         self.size = self.own + ENDING_CLASSES
 
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Class and index of every token (-1: not frequent), and the words that are not frequent."""
+    def encode(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
+        """The number of every token, and the words that are not frequent."""
         words = [*text.lower().split(), END]
         get = self.index.get
         at = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
-        classes = self.classes[at] if len(self.classes) else np.zeros(len(at), np.int64)
         rare = np.flatnonzero(at < 0)
         others = [words[k] for k in rare]
-        classes[rare] = [self.own + ending_class(w) if w else 0 for w in others]
-        return classes, at, others
+        at[rare] = [self.own + ending_class(w) for w in others]
+        return at, others
 
 
-def as_classes(stored_classes: pa.BinaryScalar) -> np.ndarray:
-    """The classes of a text from their stored form."""
-    return np.frombuffer(stored_classes.as_buffer(), "<u2").astype(np.int64)
+def as_words(stored_words: pa.BinaryScalar) -> np.ndarray:
+    """The word numbers of a text from their stored form."""
+    return np.frombuffer(stored_words.as_buffer(), "<u4").astype(np.int64)
 
 
 def ending_class(word: bytes) -> int:
@@ -144,116 +191,131 @@ def count_words(docs: DataFrame, text_col: str, most_held: int = 500_000) -> Dat
 
 
 def train(texts: DataFrame, shares: np.ndarray, places: int, size: int, seed: int, rounds: int, batch: int = 1024,
-          noise: int = 48, rate: float = 0.1) -> Network:
-    """Train on all texts, given as the column ``classes``; ``shares`` has how often each class occurs.
+          noise: int = 128, rate: float = 0.1, slice_size: int = 8192) -> Network:
+    """Train on all texts, given as the column ``words``; ``shares`` has how often each word number occurs.
 
-    In every round each task starts from the mean of the last round's parameters.
+    In every round each task starts from the last round's parameters, and the mean of all tasks' changes is
+    added to them. Changes travel in slices, so no task holds more than some slices of them.
     """
+    network = new_network(shares, places, size, seed)
     expected = np.log(noise * shares).astype(np.float32)
-
-    def flat(net: Network, weight: float) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"weight": [float(weight)], "values": [np.concatenate([v.ravel() for v in net]).astype("<f4").tobytes()]})
-
-    def unflat(values: np.ndarray) -> Network:
-        parts = np.split(values.astype(np.float32), np.cumsum([v.size for v in start])[:-1])
-        return Network(*(part.reshape(v.shape).copy() for part, v in zip(parts, start)))
+    group_expected = np.log(noise * np.add.reduceat(shares, network.starts[:-1])).astype(np.float32)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, random, seen = Network(*(v.copy() for v in start)), np.random.default_rng(seed), 0
-        squares = Network(*map(np.zeros_like, net))
+        own, random, seen = Network(Parameters(*(v.copy() for v in network.values)), network.starts), np.random.default_rng(seed), 0
+        squares, reached = Parameters(*map(np.zeros_like, own.values)), np.cumsum(shares)
         for part in batches:
             for at in range(0, part.num_rows, 64):
-                before, after = in_context([as_classes(text) for text in part.column(0)[at:at + 64]], places, len(shares))
+                before, after = in_context([as_words(text) for text in part.column(0)[at:at + 64]], places, len(shares))
                 order = random.permutation(len(after))
                 for k in range(0, len(order), batch):
                     rows = order[k:k + batch]
-                    train_step(net, squares, before[rows], after[rows], random.choice(len(shares), noise, p=shares), expected, rate)
+                    drawn = np.searchsorted(reached[:-1], random.random(noise), "right")
+                    train_step(own, squares, before[rows], after[rows], drawn, expected, group_expected, rate)
                 seen += len(after)
         if seen:
-            yield flat(net, seen)
+            changes = np.concatenate([(new - old).ravel() for new, old in zip(own.values, network.values)]).astype("<f2")
+            for k in range(0, len(changes), slice_size):
+                yield pa.RecordBatch.from_pydict({"slice": [k // slice_size], "weight": [float(seen)], "changes": [changes[k:k + slice_size].tobytes()]})
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, weight = 0.0, 0.0
+        totals: dict[int, list] = {}
         for part in batches:
-            for w, values in zip(*(column.to_pylist() for column in part.columns)):
-                total, weight = total + w * np.frombuffer(values, "<f4").astype(float), weight + w
-        if weight:
-            yield flat(unflat(total / weight), weight)
+            for k, weight, changes in zip(*(column.to_pylist() for column in part.columns)):
+                total = totals.setdefault(k, [0.0, 0.0])
+                total[0] += weight
+                total[1] += weight * np.frombuffer(changes, "<f2").astype(float)
+        for k, (weight, total) in totals.items():
+            yield pa.RecordBatch.from_pydict({"slice": [k], "changes": [(total / weight).astype("<f4").tobytes()]})
 
-    start = new_network(shares, places, size, seed)
     for _ in range(rounds):
-        learned = texts.select("classes").mapInArrow(learn, "weight double, values binary")
-        means = learned.repartition(16).mapInArrow(average, "weight double, values binary").collect()
+        learned = texts.select("words").mapInArrow(learn, "slice long, weight double, changes binary")
+        means = learned.repartition("slice").mapInArrow(average, "slice long, changes binary").collect()
         if means:
-            start = unflat(sum(w * np.frombuffer(v, "<f4").astype(float) for w, v in means) / sum(w for w, _ in means))
-    return start
+            changes = np.concatenate([np.frombuffer(row.changes, "<f4") for row in sorted(means)])
+            parts = np.split(changes, np.cumsum([v.size for v in network.values])[:-1])
+            network = Network(Parameters(*(v + part.reshape(v.shape) for v, part in zip(network.values, parts))), network.starts)
+    return network
+
+
+def text_logs(network: Network, texts: pa.Array, places: int, most_tokens: int = 1 << 16) -> list[float]:
+    """Log10 probability of each text, given as stored word numbers; short texts go through the network together."""
+    logs: list[float] = []
+    held: list[np.ndarray] = []
+
+    def score() -> None:
+        before, after = in_context(held, places, len(network.group))
+        tokens = np.concatenate([network.log_probabilities(before[k:k + most_tokens], after[k:k + most_tokens])
+                                 for k in range(0, len(after), most_tokens)])
+        logs.extend((np.bincount(np.repeat(np.arange(len(held)), [len(t) for t in held]), tokens) / np.log(10)).tolist())
+        held.clear()
+
+    for text in texts:
+        held.append(as_words(text))
+        if sum(map(len, held)) >= most_tokens:
+            score()
+    if held:
+        score()
+    return logs
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 100_000,
-                class_words: int = 192, places: int = 3, size: int = 24, rounds: int = 2, seed: int = 3) -> DataFrame:
+                places: int = 3, size: int = 24, rounds: int = 2, seed: int = 3) -> DataFrame:
     """Log10 probabilities of every text, learned from the rows where ``held_out`` is false.
 
     Columns: the id, held_out, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (add-one unigram), score (the network's). A null text is an empty one.
-    ``frequent_words`` bounds what every task holds of the vocabulary; the counts of all other words
-    are joined. Without training rows every token is equally unknown and the scores are 0.
+    ``frequent_words`` bounds how many words have vectors of their own, which every task holds; the counts of all
+    other words are joined. Without training rows every token is equally unknown and the scores are 0.
     """
     training = docs.where(~held_out)
     counts = stored(count_words(training, text_col), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = [(bytes(w), n) for w, n in counts.orderBy(F.desc("n"), "word").limit(frequent_words).collect()]
-    vocabulary = Vocabulary(frequent, class_words)
-    # Tokens and words of the classes that words share; words with a class of their own are taken off.
+    vocabulary = Vocabulary(frequent)
+    # Tokens and distinct words of each ending, without the frequent words.
     ending = F.crc32(F.substring("word", -2, 2)) % ENDING_CLASSES
-    totals, kinds = np.zeros(vocabulary.size), np.zeros(vocabulary.size)
+    totals, kinds = np.zeros(ENDING_CLASSES), np.zeros(ENDING_CLASSES)
     for k, n, words in counts.groupBy(ending).agg(F.sum("n"), F.count(F.lit(1))).collect():
-        totals[vocabulary.own + k], kinds[vocabulary.own + k] = n, words
-    for (word, n), k in zip(frequent, vocabulary.classes):
-        if k < vocabulary.own:
-            totals[vocabulary.own + ending_class(word)] -= n
-            kinds[vocabulary.own + ending_class(word)] -= 1
-            totals[k] = n
-    shares = (totals + 1) / (totals + 1).sum()
+        totals[k], kinds[k] = n, words
+    for word, n in frequent:
+        totals[ending_class(word)] -= n
+        kinds[ending_class(word)] -= 1
+    shares = np.concatenate([vocabulary.counts, totals]) + 1
+    shares /= shares.sum()
     log_counts = np.log10(vocabulary.counts + 1)
-    class_logs = np.where(np.arange(vocabulary.size) < vocabulary.own, 0.0, np.log10(totals + kinds + 1))
+    ending_logs = np.log10(totals + kinds + 1)
 
     id_type = docs.schema[id_col].dataType
     word_count = pa.struct([("word", pa.binary()), ("times", pa.int64())])
     schema = pa.schema([("id", to_arrow_type(id_type)), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("known", pa.int64()),
-                        ("log_counts", pa.float64()), ("log_words", pa.float64()), ("classes", pa.binary()), ("others", pa.list_(word_count))])
+                        ("log_counts", pa.float64()), ("log_words", pa.float64()), ("words", pa.binary()), ("others", pa.list_(word_count))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for part in batches:
                 for key, held, text in zip(*part.columns):
-                    classes, at, others = vocabulary.encode(text.as_py())
-                    found = at[at >= 0]
-                    shared = found[vocabulary.classes[found] >= vocabulary.own] if len(found) else found
-                    within = log_counts[shared].sum() - class_logs[classes].sum()
-                    yield (key.as_py(), held.as_py(), len(at), len(found), float(log_counts[found].sum()), float(within),
-                           classes.astype("<u2").tobytes(), [{"word": w, "times": n} for w, n in Counter(others).items()])
+                    at, others = vocabulary.encode(text.as_py())
+                    found, shared = at[at < vocabulary.own], at[at >= vocabulary.own] - vocabulary.own
+                    yield (key.as_py(), held.as_py(), len(at), len(found), float(log_counts[found].sum()), -float(ending_logs[shared].sum()),
+                           at.astype("<u4").tobytes(), [{"word": w, "times": n} for w, n in Counter(others).items()])
 
         yield from to_batches(rows(), schema, max_rows=512)
 
     encoded = docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), text_bytes(text_col)).mapInArrow(encode, (
         f"id {id_type.simpleString()}, held_out boolean, n_tokens long, known long, log_counts double, log_words double, "
-        "classes binary, others array<struct<word:binary,times:long>>"))
+        "words binary, others array<struct<word:binary,times:long>>"))
     encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
     network = train(encoded.where("not held_out"), shares, places, size, seed, rounds if tokens else 0)
 
     @F.arrow_udf("double")
-    def log_classes(texts: pa.Array) -> pa.Array:
-        def log_text(text: pa.BinaryScalar) -> float:
-            before, after = in_context([as_classes(text)], places, len(shares))
-            return sum(float(network.log_probabilities(before[k:k + 1024], after[k:k + 1024]).sum(dtype=float))
-                       for k in range(0, len(after), 1024)) / np.log(10)
-
-        return pa.array([log_text(text) for text in texts], pa.float64())
+    def log_words(texts: pa.Array) -> pa.Array:
+        return pa.array(text_logs(network, texts, places), pa.float64())
 
     rare = (encoded.select("row", F.inline("others")).join(counts, "word").groupBy("row")
             .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs")))
     rare_logs = F.coalesce("rare_logs", F.lit(0.0))
-    scored = encoded.withColumn("log_text", F.col("log_words") + log_classes("classes")).drop("others", "classes")
+    scored = encoded.withColumn("log_text", F.col("log_words") + log_words("words")).drop("others", "words")
     return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

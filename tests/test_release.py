@@ -43,3 +43,21 @@ def test_planted_faults_are_counted_and_repaired(spark, tmp_path):
     assert spark.read.option("header", True).csv(str(tmp_path / "out/map")).columns == ["TAG", "REGION", "Score"]
     assert "Distribution_of_tickets" in spark.read.option("header", True).csv(str(tmp_path / "out/table")).columns
     assert not (tmp_path / "out/overview").exists()
+
+
+def test_lost_rows_are_counted_in_every_report(spark, tmp_path):
+    # Report files written for the test: whole ones, and ones that lost some rows of region Süd.
+    months = [(2019, 10), (2019, 11), (2020, 0)]
+    areas = [("Land", 1), ("Nord", 0), ("Süd", 0)]
+    chart = [f"a,{r},{y},{m},0.5,{f}" for y, m in months for r, f in [*areas, ("Nord", 1), ("Süd", 1)]]
+    table = [f"a,{r},{y},{m},0.5,{f}" for y, m in months for r, f in areas]
+    top5 = [f"1,{r},x,{y},1,3,4,2.0" for y in (2019, 2020) for r, _ in areas]
+    regions = spark.createDataFrame([("Land", True), ("Nord", False), ("Süd", False)], "name string, nation boolean")
+    for lost in (False, True):
+        paths = {}
+        for name, rows in {"chart": chart, "table": table, "top5": top5}.items():
+            rows = [r for r in rows if not (lost and "Süd,2020" in r or lost and "Süd,x,2020" in r)]
+            paths[name] = str(tmp_path / f"{name}{lost}.csv")
+            (tmp_path / f"{name}{lost}.csv").write_text("\n".join([",".join(release.REPORTS[name][0]), *rows, ""]), encoding="utf-8")
+        found = release.validate_reports(spark, paths, regions, str(tmp_path / f"out{lost}")).where("issues > 0").collect()
+        assert {(r.report, r.check) for r in found} == ({(name, "label_counts") for name in paths} if lost else set())

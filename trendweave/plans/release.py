@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,19 +107,63 @@ VALUE_TYPES = {
     "Rank": ("int", 1, 5), "Country_chosen": ("int", 0, 1), "Index": ("dec", 0, 1), "Distribution_of_tickets": ("dec", 0, 1),
     "Distribution": ("dec", 0, 1), "Percentage": ("dec", 0), "Score": ("dec", 0), "Demand_factor_max_to_min": ("dec", 0),
 }
-# Reports in which every region has equally many rows.
-BALANCED = ("overview",)
+# Columns whose labels must occur equally often, or as often as their weights say (see ``label_weights``).
+COUNTED = {
+    "chart": ("REGION", "TAG", "Year", "Month", "Country_chosen"), "table": ("REGION", "TAG", "Year", "Month", "Country_chosen"),
+    "map": ("REGION", "TAG"), "overview": ("REGION", "Year"), "main": ("REGION", "Year", "Type"), "top5": ("REGION", "year"),
+}
+
+
+def label_weights(df: DataFrame, report: str, nations: Mapping[str, bool]) -> dict[str, dict[str, float]]:
+    """How often the labels of a monthly report must occur, per column; other columns' labels occur equally often.
+
+    The chart holds regions once per flag and the nation only with flag 1, the table holds every area
+    once. Years and months count by the calendar from the report's first to its last month. ``nations``
+    tells for every region label whether it is the nation.
+    """
+    if report not in ("chart", "table"):
+        return {}
+    national = sum(nations.values())
+    regional = len(nations) - national
+    twice = report == "chart"
+    year, month = F.col("Year").try_cast("int"), F.col("Month").try_cast("int")
+    at = year * 12 + month
+    first, last = df.where(month.between(0, 11)).agg(F.min(at), F.max(at)).first()
+    months = range(first, last + 1) if first is not None else ()
+    return {
+        "REGION": {name: 2.0 if twice and not nation else 1.0 for name, nation in nations.items()},
+        "Country_chosen": {"0": float(regional), "1": float(national + twice * regional)},
+        "Year": Counter(str(m // 12) for m in months), "Month": Counter(str(m % 12) for m in months),
+    }
+
+
+def uneven_labels(spark: SparkSession, df: DataFrame, report: str, nations: Mapping[str, bool]) -> int:
+    """How many labels of the report's counted columns occur too often or too rarely."""
+    weights, found = label_weights(df, report, nations), 0
+    for column in COUNTED[report]:
+        if column not in weights:
+            found += Q.check_label_counts(df, column).count()
+            continue
+        present = {r[0] for r in df.select(column).distinct().collect()}
+        own = {label: w for label, w in weights[column].items() if label in present and w}
+        if own:
+            least = min(own.values())
+            table = spark.createDataFrame([(label, w / least) for label, w in own.items()], "label string, w double")
+            found += Q.check_label_counts(df, column, table).count()
+    return found
 
 
 def validate_reports(spark: SparkSession, reports: Mapping[str, str], regions: DataFrame, out: str) -> DataFrame:
     """Check report files against their rules, repair what can be repaired, and count both.
 
-    ``reports`` maps the name of a report to its file, ``regions`` has the allowed region labels in
-    one column. Checks: separator (a file separated by semicolons is rewritten), columns (renamed by
+    ``reports`` maps the name of a report to its file, ``regions`` has the allowed region labels and, in
+    a second column if there is a nation among them, whether each is the nation. Checks: separator (a file separated by semicolons is rewritten), columns (renamed by
     position when only names differ, else reordered, dropped or added as null), labels (regions are
     repaired when exactly one allowed label is unused), label_counts and value_types. A report with a
     repair is written to ``out/<report>``. Returns (report, check, issues, fixed).
     """
+    nations = {r[0]: len(r) > 1 and bool(r[1]) for r in regions.collect()}
+    regions = regions.select(regions.columns[0])
     labels = regions.select(F.lit("REGION").alias("column"), F.col(regions.columns[0]).alias("value")).unionByName(
         Q.allowed_labels(spark, {"Month": range(12), "Country_chosen": [0, 1]}))
     found = []
@@ -143,8 +188,7 @@ def validate_reports(spark: SparkSession, reports: Mapping[str, str], regions: D
         fixed = Q.fix_labels(text, "REGION", regions)
         left = Q.check_labels(fixed.na.drop(subset=["REGION"]), labels).select(rows).first()[0] if bad_labels else 0
         found.append((report, "labels", bad_labels, bad_labels - left))
-        uneven = Q.check_label_counts(fixed, "REGION").count() if report in BALANCED else 0
-        found.append((report, "label_counts", uneven, 0))
+        found.append((report, "label_counts", uneven_labels(spark, fixed, report, nations), 0))
         types = {c: VALUE_TYPES[c] for c in columns if c in VALUE_TYPES}
         found.append((report, "value_types", Q.check_value_types(fixed, types).select(rows).first()[0], 0))
         if any(r[0] == report and r[3] for r in found):
@@ -156,5 +200,5 @@ def validate_release(spark: SparkSession, root: str) -> DataFrame:
     """Publish all reports of the standard country and validate them."""
     out = scratch_path(spark, "release")
     written = {r["report"]: r["file"] for r in publish_release(spark, root, out, "trends").collect()}
-    regions = Tables(spark, root).geo_areas.where(F.col("country") == S.COUNTRY).select("name_local")
+    regions = Tables(spark, root).geo_areas.where(F.col("country") == S.COUNTRY).select("name_local", "is_national")
     return validate_reports(spark, written, regions, f"{out}/repaired")

@@ -25,7 +25,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return round(v, 9) + 0.0
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     if isinstance(v, bool):

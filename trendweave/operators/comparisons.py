@@ -48,9 +48,9 @@ def stitch_batches(batches: DataFrame) -> DataFrame:
     mean_i(previous winner) / mean_i(own winner) when the winner changed and
     the previous winner is in batch i, else 1; a batch's values are multiplied
     by the product of the factors of all later batches. A keyword keeps only
-    its copy from its last batch. ``option`` is trimmed.
+    its copy from its last batch. ``option`` is trimmed. Winners and means come
+    from the rows as they are, repeated points included.
     """
-    batches = batch_points(batches)
     stats = batch_keyword_stats(batches)
     winners = batch_winner(batches).where(F.col("winner").isNotNull())
     area = Window.partitionBy("category_id", "geo_code").orderBy("batch_no")
@@ -60,11 +60,12 @@ def stitch_batches(batches: DataFrame) -> DataFrame:
     w = w.join(prev_stats, BATCH + ["prev"], "left")
     changed = F.col("prev").isNotNull() & (F.col("prev") != F.col("winner")) & F.coalesce("prev_in_batch", F.lit(False))
     w = w.withColumn("factor", F.when(changed, F.try_divide(F.col("prev_mean"), F.col("mean"))).otherwise(F.lit(1.0)))
-    later = area.rowsBetween(1, Window.unboundedFollowing)
-    w = w.withColumn("_later", F.collect_list(F.struct("factor")).over(later))
-    w = w.withColumn("multiplier", F.aggregate("_later", F.lit(1.0), lambda acc, x: acc * x["factor"]))
+    # From the last batch backwards the product grows by one factor per row.
+    later = Window.partitionBy("category_id", "geo_code").orderBy(F.desc("batch_no")).rowsBetween(Window.unboundedPreceding, -1)
+    known = F.coalesce(F.bool_and(F.col("factor").isNotNull()).over(later), F.lit(True))
+    w = w.withColumn("multiplier", F.when(known, F.coalesce(F.product("factor").over(later), F.lit(1.0))))
     kept = w.select(*BATCH, "multiplier")
-    rows = batches.join(kept, BATCH)
+    rows = batch_points(batches).join(kept, BATCH)
     # Points are already one per (batch, keyword, date), so a keyword's group
     # here is one series (dates x its batches) and the window stays small.
     last = F.max("batch_no").over(Window.partitionBy("category_id", "geo_code", "keyword"))

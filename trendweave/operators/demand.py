@@ -91,3 +91,73 @@ def interest_ticket_fit(tag_time: DataFrame, tickets: DataFrame, geo_areas: Data
     first = F.get(F.filter("all", lambda f: f["r"] >= F.col("top") - 1e-9), F.lit(0))
     return whole.withColumn("first", first).select("tag_id", "geo_code", "n_months", "r_same", F.col("first.lag").cast("int").alias("best_lag"),
                                                    F.col("first.r").alias("best_r"))
+
+
+def area_tickets(enriched: DataFrame, *columns) -> DataFrame:
+    """Known-tag tickets once for their region and once for the tag's nation, as (tag_id, geo_code, year, ``columns``)."""
+    areas = F.array_compact(F.array("region_code", "tag_country"))
+    return enriched.where("tag_known").select("tag_id", F.explode(areas).alias("geo_code"), F.year("status_new_at").alias("year"), *columns)
+
+
+def rising_services(enriched: DataFrame, first_year: int, last_year: int, least: int = 30) -> DataFrame:
+    """Tags of each area and year ranked by growth over the year before, which had at least ``least`` tickets."""
+    counts = area_tickets(enriched).groupBy("tag_id", "geo_code", "year").agg(F.count("*").alias("n"))
+    before = counts.where((F.col("n") >= least) & F.col("year").between(first_year - 1, last_year - 1)).select(
+        "tag_id", "geo_code", (F.col("year") + 1).alias("year"), F.col("n").alias("n_before"))
+    both = (before.join(counts, ["tag_id", "geo_code", "year"], "left").withColumn("n_tickets", F.coalesce("n", F.lit(0)))
+            .withColumn("growth", F.col("n_tickets") / F.col("n_before")))
+    rank = F.row_number().over(Window.partitionBy("geo_code", "year").orderBy(F.desc("growth"), "tag_id"))
+    return both.select("geo_code", "year", "tag_id", "n_before", "n_tickets", "growth", rank.alias("rank"))
+
+
+def answer_preferences(enriched: DataFrame) -> DataFrame:
+    """Share of every answer per tag, area, year and question.
+
+    Answers stand in ``fields`` as "question: answer" between | or ;, and are compared in lower case.
+    A ticket counts once per answer, and once per question in what the shares refer to.
+    """
+    def pair(piece):
+        at = F.instr(piece, ":")
+        tidy = lambda text: F.lower(F.trim(text))
+        return F.struct(F.when(at > 0, tidy(F.substring_index(piece, ":", 1))).alias("question"),
+                        tidy(F.substr(piece, at + 1)).alias("answer"))
+
+    pairs = F.array_distinct(F.filter(F.transform(F.split("fields", "[|;]"), pair), lambda p: (p["question"] != "") & (p["answer"] != "")))
+    asked = F.array_distinct(F.transform("pairs", lambda p: F.struct(p["question"].alias("question"), F.lit(None).cast("string").alias("answer"))))
+    answered = enriched.withColumn("pairs", pairs).withColumn("entry", F.explode(F.concat("pairs", asked)))
+    counts = (area_tickets(answered, "entry.question", "entry.answer")
+              .groupBy("tag_id", "geo_code", "year", "question", "answer").agg(F.count("*").alias("n_tickets")))
+    group = Window.partitionBy("tag_id", "geo_code", "year", "question")
+    all_asked = F.max(F.when(F.col("answer").isNull(), F.col("n_tickets"))).over(group)
+    return counts.withColumn("share", F.col("n_tickets") / all_asked).where("answer is not null")
+
+
+def region_shares(tickets: DataFrame, areas: DataFrame, year: int, prior: float) -> DataFrame:
+    """How a tag's tickets of ``year`` should spread over its country's regions, learned from the years before.
+
+    ``tickets`` counts (tag_id, country, region_code, year, n); ``areas`` lists (country, region_code). A
+    tag's own counts are mixed with how all tags of the country spread, which weighs ``prior`` tickets.
+    Returns n_known, n_tickets (of ``year``) and share for every tag with known tickets and every region.
+    """
+    known, now = F.when(F.col("year") < year, F.col("n")), F.when(F.col("year") == year, F.col("n"))
+    zero = F.lit(0).cast("bigint")
+    counts = tickets.groupBy("tag_id", "country", "region_code").agg(
+        F.coalesce(F.sum(known), zero).alias("n_known"), F.coalesce(F.sum(now), zero).alias("n_tickets"))
+    tags = counts.where("n_known > 0").select("tag_id", "country").distinct()
+    overall = counts.groupBy("country", "region_code").agg(F.sum("n_known").alias("in_region"))
+    grid = tags.join(areas.select("country", "region_code"), "country").join(overall, ["country", "region_code"], "left")
+    full = (grid.join(counts.drop("country"), ["tag_id", "region_code"], "left")
+            .withColumns({c: F.coalesce(c, zero) for c in ("n_known", "n_tickets", "in_region")}))
+    tag = Window.partitionBy("tag_id")
+    usual = F.col("in_region") / F.sum("in_region").over(tag)
+    return full.select("tag_id", "region_code", "n_known", "n_tickets",
+                       ((F.col("n_known") + prior * usual) / (F.sum("n_known").over(tag) + prior)).alias("share"))
+
+
+def region_share_error(shares: DataFrame, least: int) -> DataFrame:
+    """Summed errors over regions with at most ``least`` known tickets: ``estimate`` and ``plain`` (known tickets alone)."""
+    tag = Window.partitionBy("tag_id")
+    real, plain = F.sum("n_tickets").over(tag), F.col("n_known") / F.sum("n_known").over(tag)
+    off = lambda share: F.abs(share * real - F.col("n_tickets"))
+    errors = shares.select("n_known", off(F.col("share")).alias("estimate"), off(plain).alias("plain"))
+    return errors.where(F.col("n_known") <= least).agg(F.sum("estimate").alias("estimate"), F.sum("plain").alias("plain"))

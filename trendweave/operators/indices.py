@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendweave.functions.calendar import month_start
 from trendweave.functions.text import classify_text, contains_any_ci
 from trendweave.operators.tickets import since
+from trendweave.session import stored
 
 
 def scaled(value: str, over: Sequence[str], scale: float = 100.0) -> Column:
@@ -130,22 +130,38 @@ def option_comparison_index(enriched: DataFrame, country: str, tag_terms: Sequen
                        scaled("n_tickets", ["region_code"]).alias("index"))
 
 
-def run_ticket_routine(enriched: DataFrame, country: str, min_date, tag_filter: Column | None = None) -> DataFrame:
-    """One country's tickets to regional, national, geo-weight and geo-adjusted indices.
+def synonym_tags(tags: DataFrame) -> DataFrame:
+    """(tag_id, merged_id, merged_tag): tags of one country for the same service become the one with the smallest id.
+
+    A tag without a service stands alone.
+    """
+    alone = F.when(F.col("service_id").isNull(), F.col("tag_id"))
+    first = F.min(F.struct("tag_id", "name")).over(Window.partitionBy("country", "service_id", alone))
+    return tags.select("tag_id", first["tag_id"].alias("merged_id"), first["name"].alias("merged_tag"))
+
+
+def run_ticket_routine(enriched: DataFrame, country: str | None, min_date, tag_filter: Column | None = None,
+                       synonyms: DataFrame | None = None) -> DataFrame:
+    """One country's tickets, or all (None), to regional, national, geo-weight and geo-adjusted indices.
 
     Returns a long table (tag_id, tag, region_code, kind, date, value) with
-    kind in 'regional', 'national', 'geo', 'adjusted'. Counts are computed once
-    per (tag, region, month); every index is a window over those counts.
+    kind in 'regional', 'national', 'geo', 'adjusted'. ``synonyms`` (see
+    ``synonym_tags``) merges tags before anything is counted. Counts are computed
+    once per (tag, region, month); every index is a window over those counts.
     """
-    base = enriched.where((F.col("country") == country) & F.col("tag_known")
-                          & (F.col("tag_country") == country) & since("status_new_at", min_date))
+    base = enriched.where(F.col("tag_known") & since("status_new_at", min_date))
+    if country is not None:
+        base = base.where((F.col("country") == country) & (F.col("tag_country") == country))
     if tag_filter is not None:
         base = base.where(tag_filter)
     c = (base.groupBy("tag_id", "tag", "region_code", month_start("status_new_at").alias("date"))
          .agg(F.count("*").alias("c")))
+    if synonyms is not None:
+        c = (c.join(synonyms, "tag_id").groupBy(F.col("merged_id").alias("tag_id"), F.col("merged_tag").alias("tag"), "region_code", "date")
+             .agg(F.sum("c").alias("c")))
     # The count table is small (tags x regions x months) and feeds all four
-    # kinds; keep it so the ticket scan and dedup shuffle run once.
-    c = c.persist(StorageLevel.MEMORY_AND_DISK)
+    # kinds; it is stored so the ticket scan and dedup shuffle run once.
+    c = stored(c, "monthly-counts")
     reg = c.where(F.col("region_code").isNotNull())
     regional = reg.select("tag_id", "tag", "region_code", F.lit("regional").alias("kind"), "date",
                           scaled("c", ["tag_id", "region_code"]).alias("value"))
@@ -163,8 +179,7 @@ def run_ticket_routine(enriched: DataFrame, country: str, min_date, tag_filter:
     adjusted = (regional.join(weights, ["tag_id", "region_code"])
                 .select("tag_id", "tag", "region_code", F.lit("adjusted").alias("kind"), "date",
                         (F.col("value") * F.col("w") / F.lit(100.0)).alias("value")))
-    # Reports read the routine many times; keep its (small) result.
-    return regional.unionByName(national).unionByName(geo).unionByName(adjusted).persist(StorageLevel.MEMORY_AND_DISK)
+    return regional.unionByName(national).unionByName(geo).unionByName(adjusted)
 
 
 def seasonality(index: DataFrame, key: str = "tag_id", value: str = "index", date: str = "date") -> DataFrame:

@@ -118,10 +118,20 @@ def adjust_by_geo(tag_time: DataFrame, tag_geo: DataFrame, geo_areas: DataFrame)
 
 
 def keyword_rollup(interest_time: DataFrame, interest_geo: DataFrame, tag_keywords: DataFrame,
-                   geo_areas: DataFrame) -> DataFrame:
-    """Whole keyword route: tag Time ('time'), tag Geo ('geo') and adjusted series in one long table."""
-    time_ = keywords_to_tag_time(current_time_series(interest_time), tag_keywords)
-    geo = keywords_to_tag_geo(geo_points(current_geo_vectors(interest_geo), geo_areas), tag_keywords)
+                   geo_areas: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """Whole keyword route: tag Time ('time'), tag Geo ('geo') and adjusted series in one long table.
+
+    With ``members`` (see ``merge_members``) the areas of each merged region are
+    one area, from the keyword series on.
+    """
+    series = current_time_series(interest_time)
+    points = geo_points(current_geo_vectors(interest_geo), geo_areas)
+    if members is not None:
+        member = (series.country == members.country) & (series.geo_code == members.member_code)
+        others = series.join(members, member, "left_anti").select("keyword", "geo_code", "date", "value")
+        series, points = others.unionByName(merge_regions_time(series, members)), merge_regions_geo(points, members)
+    time_ = keywords_to_tag_time(series, tag_keywords)
+    geo = keywords_to_tag_geo(points, tag_keywords)
     adj = adjust_by_geo(time_, geo, geo_areas)
     return (time_.select("tag_id", "tag", "geo_code", F.lit("time").alias("kind"), "date", "value")
             .unionByName(geo.select("tag_id", "tag", F.col("region_code").alias("geo_code"), F.lit("geo").alias("kind"),
@@ -145,6 +155,19 @@ def merge_members(geo_areas: DataFrame, positions: Sequence[int], suffix: str) -
                     F.concat("country", F.lit(suffix)).alias("merged_code")))
 
 
+def merged_areas(geo_areas: DataFrame, members: DataFrame) -> DataFrame:
+    """The areas (country, code, name_en, name_local, is_national) with merged regions in place of their members.
+
+    A merged region is named after its members, in their order.
+    """
+    columns = ["country", "code", "name_en", "name_local", "is_national"]
+    found = geo_areas.join(members.select(F.col("member_code").alias("code"), "member_pos", "merged_code"), "code", "left")
+    names = F.array_sort(F.collect_list(F.struct("member_pos", "name_en", "name_local")))
+    merged = found.where(F.col("merged_code").isNotNull()).groupBy("country", F.col("merged_code").alias("code")).agg(names.alias("names"))
+    return found.where(F.col("merged_code").isNull()).select(*columns).unionByName(merged.select(
+        "country", "code", *[F.array_join(F.col("names")[c], ", ").alias(c) for c in ("name_en", "name_local")], F.lit(False).alias("is_national")))
+
+
 def merge_regions_time(series: DataFrame, members: DataFrame) -> DataFrame:
     """Fold member areas into one merged Time series per keyword, pairwise in member order.
 
@@ -259,14 +282,14 @@ def region_matrix(series: DataFrame) -> DataFrame:
 
 
 def tag_matrix(tag_time: DataFrame, tag_ids: DataFrame) -> DataFrame:
-    """Several tags' series side by side (one column per tag) on the first tag's dates and areas.
+    """The cells of several tags' series side by side on the first tag's dates and areas.
 
     ``tag_ids`` lists (tag_id, pos); the tag with the smallest pos sets the dates.
     """
     first = tag_ids.orderBy("pos").limit(1).select("tag_id")
     keys = tag_time.join(first, "tag_id", "left_semi").select("geo_code", "date").distinct()
     chosen = tag_time.join(tag_ids.select("tag_id"), "tag_id", "left_semi").join(keys, ["geo_code", "date"], "left_semi")
-    return chosen.select("geo_code", "date", F.concat(F.lit("tag_"), F.col("tag_id").cast("string")).alias("col"), "value")
+    return chosen.select("geo_code", "date", "tag_id", F.concat(F.lit("tag_"), F.col("tag_id").cast("string")).alias("col"), "value")
 
 
 def expected_series(tag_keywords: DataFrame, geo_areas: DataFrame, interest_time: DataFrame,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendweave.functions.numeric import NUMBER_PATTERN
@@ -67,6 +67,47 @@ def check_label_counts(df: DataFrame, column: str, weights: DataFrame | None = N
     return c.where(bad).select(F.lit(column).alias("column"), "label", "n_rows", expected.alias("expected"))
 
 
+def uneven_labels(df: DataFrame, weights: Mapping[str, Mapping[str, float] | None], tolerance: float = 0.05) -> DataFrame:
+    """``check_label_counts`` for several columns in one aggregation: (column, label, n_rows, expected).
+
+    ``weights`` maps a column to how often its labels should occur relative to each other, or to None
+    where all should occur equally often.
+    """
+    spark = df.sparkSession
+    listed = [(c, str(label), float(w)) for c, own in weights.items() if own for label, w in own.items() if w]
+    listed = spark.createDataFrame(listed, "column string, value string, w double")
+    equal = F.col("column").isin([c for c, own in weights.items() if own is None])
+    filled = F.explode(F.array(*[F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")))
+                                 for c in weights]))
+    counts = df.select(filled.alias("cv")).where("cv is not null").groupBy("cv.column", "cv.value").agg(F.count("*").alias("n_rows"))
+    counts = counts.join(listed, ["column", "value"], "left").withColumn("w", F.when(equal, 1.0).otherwise(F.col("w"))).where("w is not null")
+    column = Window.partitionBy("column")
+    expected = F.col("w") / F.min("w").over(column) * F.min("n_rows").over(column)
+    off = F.when(equal, 0.0).otherwise(tolerance)
+    return (counts.withColumn("expected", expected)
+            .where((F.col("n_rows") < (1 - off) * F.col("expected")) | (F.col("n_rows") > (1 + off) * F.col("expected")))
+            .select("column", F.col("value").alias("label"), "n_rows", "expected"))
+
+
+def complete_months(df: DataFrame, areas: DataFrame, value: str, both_views: bool) -> DataFrame:
+    """Add the rows that a monthly report of tags and areas lacks, with ``value`` 0, marked by ``added``.
+
+    For every month (0-11) that occurs in the report each tag should have one national row with
+    Country_chosen 1 and one row per region with 0, and with ``both_views`` another with 1. ``areas``
+    lists (REGION, is_national). Rows that are there stay as they are, null values included.
+    """
+    keys = ["TAG", "REGION", "Year", "Month", "Country_chosen"]
+    real = F.col("Year").isNotNull() & F.col("Month").try_cast("int").between(0, 11)
+    months = df.where(real).select(F.collect_set(F.struct("Year", "Month"))).scalar()
+    views = F.when(F.col("is_national"), F.array(F.lit(1))).otherwise(F.array(*[F.lit(v) for v in ((0, 1) if both_views else (0,))]))
+    places = areas.select(F.explode(views).alias("flag"), "REGION").select(F.collect_set(F.struct("REGION", "flag"))).scalar()
+    grid = (df.where("TAG is not null").select("TAG").distinct().withColumn("m", F.explode(months)).withColumn("p", F.explode(places))
+            .select("TAG", "p.REGION", "m.Year", "m.Month", F.col("p.flag").cast(df.schema["Country_chosen"].dataType).alias("Country_chosen")))
+    absent = grid.join(df.select(*keys), keys, "left_anti")
+    zero = F.lit(0).cast(df.schema[value].dataType).alias(value)
+    return df.withColumn("added", F.lit(False)).unionByName(absent.select(*keys, zero, F.lit(True).alias("added")), allowMissingColumns=True)
+
+
 def check_value_types(df: DataFrame, rules: Mapping[str, tuple]) -> DataFrame:
     """Values that are not of the rule's type (dec, int, str) or outside inclusive bounds.
 
@@ -132,7 +173,7 @@ def fix_labels(df: DataFrame, column: str, allowed: DataFrame, mapping: Mapping[
     unused = ok.join(present, "_v", "left_anti")
     n_unused = unused.select(F.count("*")).scalar()
     only = unused.select(F.min("_v")).scalar()
-    marked = df.join(F.broadcast(ok.withColumn("_ok", F.lit(True))), F.col(column).cast("string") == F.col("_v"), "left")
+    marked = df.join(ok.withColumn("_ok", F.lit(True)), F.col(column).cast("string") == F.col("_v"), "left")
     invalid = F.col(column).isNotNull() & F.col("_ok").isNull()
     mapped = F.col(column)
     if mapping:
@@ -155,7 +196,7 @@ def drop_labels(df: DataFrame, column: str, labels: DataFrame | Sequence[str]) -
     """Remove rows whose label is listed; rows with a null label stay."""
     if isinstance(labels, DataFrame):
         lab = labels.select(F.col(labels.columns[0]).alias("_lab")).distinct()
-        return (df.join(F.broadcast(lab.withColumn("_hit", F.lit(True))), F.col(column) == F.col("_lab"), "left")
+        return (df.join(lab.withColumn("_hit", F.lit(True)), F.col(column) == F.col("_lab"), "left")
                 .where(F.col("_hit").isNull()).select(*df.columns))
     return df.where(F.col(column).isNull() | ~F.col(column).isin(list(labels)))
 

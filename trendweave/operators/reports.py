@@ -8,6 +8,8 @@ of (regions x months) rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,11 +104,53 @@ def apportion_regions(base: DataFrame) -> DataFrame:
                     apportion("xs", "S", "N", "apportion").alias("apportioned"))
 
 
-def chart_data(base: DataFrame) -> DataFrame:
+def interest_chart_base(rollup: DataFrame, areas: DataFrame, min_regions: int, min_year: int) -> DataFrame:
+    """Base chart rows (tag_id, geo_code, Year, Month, x, Country_chosen) of all countries from search interest.
+
+    Regions take their adjusted tag series, nations their Time series; ``areas`` lists (country, code,
+    is_national). As in ``chart_base``, regions without a series get null values.
+    """
+    known = areas.select(F.col("code").alias("geo_code"), "country", "is_national")
+    region = F.when(~F.col("is_national"), F.col("geo_code"))
+    wanted = F.when(F.col("is_national"), "time").otherwise("adjusted")
+    r = (rollup.join(known, "geo_code").where(F.col("kind") == wanted).repartition("tag_id")
+         .withColumn("_n", F.size(F.collect_set(region).over(Window.partitionBy("tag_id"))))
+         .where((F.col("_n") >= min_regions) & (F.year("date") >= min_year)))
+    monthly = (r.groupBy("tag_id", "country", "geo_code", "is_national", F.year("date").alias("Year"), (F.month("date") - 1).alias("Month"))
+               .agg((F.avg("value") / F.lit(100.0)).alias("x")))
+    per_tag = monthly.groupBy("tag_id", "country").agg(
+        F.collect_set(F.struct("Year", "Month")).alias("months"), F.collect_set(region).alias("present"))
+    regions = areas.where(~F.col("is_national")).groupBy("country").agg(F.collect_set("code").alias("regions"))
+    missing = (per_tag.join(regions, "country").withColumn("geo_code", F.explode(F.array_except("regions", "present")))
+               .withColumn("m", F.explode("months"))
+               .select("tag_id", "geo_code", "m.Year", "m.Month", F.lit(None).cast("double").alias("x"), F.lit(0).alias("Country_chosen")))
+    return monthly.select("tag_id", "geo_code", "Year", "Month", "x", F.col("is_national").cast("int").alias("Country_chosen")).unionByName(missing)
+
+
+def interest_reports(rollup: DataFrame, areas: DataFrame, min_regions: int, min_year: int) -> DataFrame:
+    """Chart, table and map of all countries from search interest, as one row per row of each report.
+
+    Columns: report, tag_id, geo_code, Year, Month, Country_chosen, value. The map holds every geo
+    weight, also of tags with too few regions for a chart.
+    """
+    keys = ["tag_id", "geo_code"]
+    chart = chart_data(interest_chart_base(rollup, areas, min_regions, min_year), keys)
+    nations = areas.where("is_national").select(F.col("code").alias("geo_code"), F.lit(True).alias("_nat"))
+    own = chart.join(nations, "geo_code", "left").where((F.col("Country_chosen") == 0) | F.col("_nat"))
+    shares = yearly_shares(own, keys)
+    weights = rollup.where("kind = 'geo'").select(*keys, (F.col("value") / F.lit(10.0)).alias("value"))
+    row = lambda df, report, value: df.select(F.lit(report).alias("report"), *keys, "Year", "Month", "Country_chosen", F.col(value).alias("value"))
+    return (row(chart, "chart", "Index").unionByName(row(shares, "table", "Distribution_of_tickets"))
+            .unionByName(weights.withColumn("report", F.lit("map")), allowMissingColumns=True))
+
+
+def chart_data(base: DataFrame, keys: Sequence[str] = ("TAG", "REGION")) -> DataFrame:
     """Chart report: peak-scaled index per (tag, flag); regional rows copied to flag 1 as parts
-    of the national value, so flag-1 regions of a tag-month add up to the nation."""
+    of the national value, so flag-1 regions of a tag-month add up to the nation.
+
+    ``keys`` are the columns that name tag and area."""
     v = _scaled_views(base)
-    cols = ["TAG", "REGION", "Year", "Month"]
+    cols = [*keys, "Year", "Month"]
     flag0 = v.where(F.col("Country_chosen") == 0)
     own = v.select(*cols, F.col("xs").alias("Index"), "Country_chosen")
     parts = flag0.select(*cols, apportion("xs", "S", "N", "apportion").alias("Index"), F.lit(1).alias("Country_chosen"))
@@ -132,11 +176,15 @@ def table_data(chart: DataFrame, nations: DataFrame) -> DataFrame:
     Uses the flag-0 regional rows and the national rows.
     """
     c = mark_national(chart, nations)
-    c = c.where(F.col("is_nation") | (F.col("Country_chosen") == 0))
-    tot = F.sum("Index").over(Window.partitionBy("TAG", "REGION", "Year"))
-    return c.select("TAG", "REGION", "Year", "Month",
-                    F.try_divide(F.col("Index"), F.when(tot != 0, tot)).alias("Distribution_of_tickets"),
-                    "Country_chosen")
+    return yearly_shares(c.where(F.col("is_nation") | (F.col("Country_chosen") == 0)), ["TAG", "REGION"])
+
+
+def yearly_shares(chart: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each month's share of the year's total index of its ``keys``."""
+    tot = F.sum("Index").over(Window.partitionBy(*keys, "Year"))
+    return chart.select(*keys, "Year", "Month",
+                        F.try_divide(F.col("Index"), F.when(tot != 0, tot)).alias("Distribution_of_tickets"),
+                        "Country_chosen")
 
 
 def map_from_chart(chart: DataFrame, nations: DataFrame, year: int) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendweave.operators import comparisons as C
 from trendweave.plans.indices import seasonality
-from trendweave.session import scratch_path
+from trendweave.session import scratch_path, stored
 from trendweave.sources import documents
 from trendweave.sources.tables import Tables
 
@@ -26,9 +25,9 @@ def stitch_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def options_table(spark: SparkSession, root: str) -> DataFrame:
-    """Per-option comparison series (with ``country``), kept for the reports that share it."""
+    """Per-option comparison series (with ``country``), stored for the reports that read it often."""
     stitched = C.stitch_batches(Tables(spark, root).comparison_batches)
-    return C.best_keyword_per_option(stitched).persist(StorageLevel.MEMORY_AND_DISK)
+    return stored(C.best_keyword_per_option(stitched), "option-series")
 
 
 def best_keyword_per_option(spark: SparkSession, root: str) -> DataFrame:

@@ -48,6 +48,12 @@ def run_ticket_routine(spark: SparkSession, root: str) -> DataFrame:
     return I.run_ticket_routine(enriched_current_tickets(Tables(spark, root)), S.COUNTRY, S.MIN_DATE)
 
 
+def synonym_demand(spark: SparkSession, root: str) -> DataFrame:
+    """The indices of all countries for services, each with all the tags that stand for it."""
+    tb = Tables(spark, root)
+    return I.run_ticket_routine(enriched_current_tickets(tb), None, S.MIN_DATE, synonyms=I.synonym_tags(tb.tags))
+
+
 def seasonality(spark: SparkSession, root: str) -> DataFrame:
     """Peak and trough months of each tag's national index per year."""
     return I.seasonality(national_ticket_index(spark, root))

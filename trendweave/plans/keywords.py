@@ -38,24 +38,30 @@ def adjust_by_geo(spark: SparkSession, root: str) -> DataFrame:
     return K.adjust_by_geo(t, g, tb.geo_areas).select("tag_id", "geo_code", "date", "adjusted")
 
 
-def keyword_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Tag Time, tag Geo and adjusted series in one long table."""
+def keyword_rollup(spark: SparkSession, root: str, members: DataFrame | None = None) -> DataFrame:
+    """Tag Time, tag Geo and adjusted series in one long table; ``members`` merges regions."""
     tb = Tables(spark, root)
-    return K.keyword_rollup(tb.interest_time, tb.interest_geo, tb.tag_keywords, tb.geo_areas)
+    return K.keyword_rollup(tb.interest_time, tb.interest_geo, tb.tag_keywords, tb.geo_areas, members)
 
 
-def _members(spark, root):
+def merged_members(spark: SparkSession, root: str) -> DataFrame:
+    """The standard region merges: which areas of each country are published as one."""
     return K.merge_members(Tables(spark, root).geo_areas, S.MERGE_POSITIONS, S.MERGED_SUFFIX)
 
 
+def merged_region_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Tag Time, tag Geo and adjusted series with each country's merged region as one area."""
+    return keyword_rollup(spark, root, merged_members(spark, root))
+
+
 def merge_regions_time(spark: SparkSession, root: str) -> DataFrame:
     """Merged-region Time series (areas at positions 1-3 folded per country)."""
-    return K.merge_regions_time(_series(spark, root), _members(spark, root))
+    return K.merge_regions_time(_series(spark, root), merged_members(spark, root))
 
 
 def merge_regions_geo(spark: SparkSession, root: str) -> DataFrame:
     """Geo vectors with member areas replaced by their merged region."""
-    return K.merge_regions_geo(_points(spark, root), _members(spark, root))
+    return K.merge_regions_geo(_points(spark, root), merged_members(spark, root))
 
 
 def keyword_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -137,10 +143,10 @@ def project_columns(spark: SparkSession, root: str) -> DataFrame:
 def tag_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Every tag's Time series side by side on the dates of the first tag (smallest id).
 
-    One column per tag of the keyword route; the tags are a catalogue
-    dimension, so the column count is bounded by it, not by the series.
+    Each area and date has one array ``series`` of (tag_id, value) in id order,
+    so the table's width does not grow with the number of tags.
     """
     t = keywords_to_tag_time(spark, root)
     ids = t.select("tag_id").distinct().withColumn("pos", F.col("tag_id"))
-    long = K.tag_matrix(t, ids)
-    return long.groupBy("geo_code", "date").pivot("col").agg(F.first("value"))
+    cells = K.tag_matrix(t, ids)
+    return cells.groupBy("geo_code", "date").agg(F.array_sort(F.collect_list(F.struct("tag_id", "value"))).alias("series"))

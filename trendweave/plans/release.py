@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from trendweave.operators import comparisons as C
 from trendweave.operators import quality as Q
 from trendweave.operators import reports as R
 from trendweave.operators.indices import run_ticket_routine
+from trendweave.operators.interest import merged_areas
 from trendweave.operators.tickets import enriched_current_tickets
 from trendweave.plans import settings as S
 from trendweave.plans.comparisons import options_table
-from trendweave.session import scratch_path
+from trendweave.plans.keywords import keyword_rollup, merged_members
+from trendweave.session import scratch_path, stored
 from trendweave.sources import files, storage
 from trendweave.sources.tables import Tables
 
@@ -137,65 +140,119 @@ def label_weights(df: DataFrame, report: str, nations: Mapping[str, bool]) -> di
     }
 
 
-def uneven_labels(spark: SparkSession, df: DataFrame, report: str, nations: Mapping[str, bool]) -> int:
-    """How many labels of the report's counted columns occur too often or too rarely."""
-    weights, found = label_weights(df, report, nations), 0
-    for column in COUNTED[report]:
-        if column not in weights:
-            found += Q.check_label_counts(df, column).count()
-            continue
-        present = {r[0] for r in df.select(column).distinct().collect()}
-        own = {label: w for label, w in weights[column].items() if label in present and w}
-        if own:
-            least = min(own.values())
-            table = spark.createDataFrame([(label, w / least) for label, w in own.items()], "label string, w double")
-            found += Q.check_label_counts(df, column, table).count()
-    return found
+# Monthly reports of tags and areas: the value column, and whether regions also appear as parts of the nation.
+MONTHLY = {"chart": ("Index", True), "table": ("Distribution_of_tickets", False)}
+
+
+def repair_report(df: DataFrame, report: str, areas: DataFrame) -> tuple[DataFrame, list[tuple[str, int, int]]]:
+    """Bring the rows of a report into line with its rule; ``df`` already has the rule's columns.
+
+    ``areas`` lists the allowed (REGION, is_national). Returns the repaired rows, with a column
+    ``added`` in monthly reports, and (check, issues, fixed): months that run from 1 to 12 become 0-11, invalid
+    regions are repaired when exactly one allowed label is unused, and monthly reports with uneven
+    label counts get the rows they lack.
+    """
+    spark, found = df.sparkSession, []
+    nations = {r["REGION"]: bool(r["is_national"]) for r in areas.select("REGION", "is_national").collect()}
+    if "Month" in df.columns:
+        month = F.col("Month").try_cast("int")
+        seen, late = df.agg(F.collect_set(F.when(month.between(0, 12), month)), F.count_if(month == 12)).first()
+        shift = set(seen) == set(range(1, 13))
+        if shift:
+            df = Q.shift_months(df.withColumn("Month", month), "Month").withColumn("Month", F.col("Month").cast(df.schema["Month"].dataType))
+        found.append(("months", late * shift, late * shift))
+
+    allowed = areas.select(F.lit("REGION").alias("column"), F.col("REGION").alias("value")).unionByName(
+        Q.allowed_labels(spark, {"Month": range(12), "Country_chosen": [0, 1]}))
+    wrong = lambda rows: Q.check_labels(rows.na.drop(subset=["REGION"]), allowed).select(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0]
+    bad = wrong(df)
+    if bad:
+        df = Q.fix_labels(df, "REGION", areas.select("REGION"))
+    found.append(("labels", bad, bad - wrong(df) if bad else 0))
+
+    uneven = lambda rows: Q.uneven_labels(rows, dict.fromkeys(COUNTED[report]) | label_weights(rows, report, nations)).count()
+    off = left = uneven(df)
+    if report in MONTHLY:
+        whole = Q.complete_months(df, areas, *MONTHLY[report])
+        df = whole if off else df.withColumn("added", F.lit(False))
+        left = uneven(df) if off else 0
+    found.append(("label_counts", off, max(0, off - left)))
+    return df, found
+
+
+def repair_chart(damaged: DataFrame, areas: DataFrame, out: str) -> DataFrame:
+    """Repair a chart report and write what was found; return the repaired rows, added ones marked.
+
+    ``out/checks`` counts the issues and fixes of each check. ``out/chart`` holds the repaired report,
+    and is written only if a repair changed something.
+    """
+    spark, columns = damaged.sparkSession, REPORTS["chart"][0]
+    wrong = sum(a != b for a, b in zip_longest(damaged.columns, columns))
+    chart, found = repair_report(stored(Q.conform_columns(damaged, columns), "damaged-chart"), "chart", areas)
+    chart = stored(chart, "repaired-chart")
+    checks = [("columns", wrong, wrong), *found]
+    spark.createDataFrame(checks, "check string, issues bigint, fixed bigint").write.mode("overwrite").parquet(f"{out}/checks")
+    if any(fixed for _, _, fixed in checks):
+        files.write_report_csv(chart, f"{out}/chart", columns, sort=["TAG", "REGION", "Year", "Month", "Country_chosen"])
+    return chart.select("TAG", "REGION", "Year", "Month", "Index", "Country_chosen", "added")
 
 
 def validate_reports(spark: SparkSession, reports: Mapping[str, str], regions: DataFrame, out: str) -> DataFrame:
     """Check report files against their rules, repair what can be repaired, and count both.
 
     ``reports`` maps the name of a report to its file, ``regions`` has the allowed region labels and, in
-    a second column if there is a nation among them, whether each is the nation. Checks: separator (a file separated by semicolons is rewritten), columns (renamed by
-    position when only names differ, else reordered, dropped or added as null), labels (regions are
-    repaired when exactly one allowed label is unused), label_counts and value_types. A report with a
-    repair is written to ``out/<report>``. Returns (report, check, issues, fixed).
+    a second column if there is a nation among them, whether each is the nation. Checks: separator (a
+    file separated by semicolons is rewritten), columns (renamed by position when only names differ,
+    else reordered, dropped or added as null), the checks of ``repair_report``, and value_types. A
+    report with a repair is written to ``out/<report>``. Returns (report, check, issues, fixed).
     """
-    nations = {r[0]: len(r) > 1 and bool(r[1]) for r in regions.collect()}
-    regions = regions.select(regions.columns[0])
-    labels = regions.select(F.lit("REGION").alias("column"), F.col(regions.columns[0]).alias("value")).unionByName(
-        Q.allowed_labels(spark, {"Month": range(12), "Country_chosen": [0, 1]}))
+    nation = F.col(regions.columns[1]) if len(regions.columns) > 1 else F.lit(False)
+    areas = stored(regions.select(F.col(regions.columns[0]).alias("REGION"), nation.alias("is_national")), "report-areas")
     found = []
     for report, path in reports.items():
         columns = REPORTS[report][0]
-        headers, separator = files.read_headers(spark, path), ","
-        if not Q.check_separator(headers, ",", len(columns)).first()["ok"]:
-            separator = ";" if Q.check_separator(headers, ";", len(columns)).first()["ok"] else ","
-            headers = files.read_headers(spark, path, sep=separator)
-            found.append((report, "separator", 1, int(separator == ";")))
-        else:
-            found.append((report, "separator", 0, 0))
-        names = headers.first()["columns"]
+        names, separator = files.read_headers(spark, path).first()["columns"], ","
+        whole = len(names) >= len(columns)
+        if not whole and len(other := files.read_headers(spark, path, sep=";").first()["columns"]) >= len(columns):
+            names, separator = other, ";"
         text = files.read_report_text(spark, path, [f"{k}" for k in range(len(names))], sep=separator).toDF(*names)
-        wrong = Q.check_columns(headers, columns).count()
+        wrong = sum(a != b for a, b in zip_longest(names, columns))
         if wrong and len(names) == len(columns) and set(names) != set(columns):
             text = text.toDF(*columns)
-        text = Q.conform_columns(text, columns)
-        found.append((report, "columns", wrong, wrong))
-        rows = F.coalesce(F.sum("n_rows"), F.lit(0))
-        bad_labels = Q.check_labels(text.na.drop(subset=["REGION"]), labels).select(rows).first()[0]
-        fixed = Q.fix_labels(text, "REGION", regions)
-        left = Q.check_labels(fixed.na.drop(subset=["REGION"]), labels).select(rows).first()[0] if bad_labels else 0
-        found.append((report, "labels", bad_labels, bad_labels - left))
-        found.append((report, "label_counts", uneven_labels(spark, fixed, report, nations), 0))
+        text = stored(Q.conform_columns(text, columns).select(*[F.col(c).cast("string") for c in columns]), "report-rows")
+        fixed, checks = repair_report(text, report, areas)
         types = {c: VALUE_TYPES[c] for c in columns if c in VALUE_TYPES}
-        found.append((report, "value_types", Q.check_value_types(fixed, types).select(rows).first()[0], 0))
-        if any(r[0] == report and r[3] for r in found):
+        bad = Q.check_value_types(fixed, types).select(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0]
+        checks = [("separator", int(not whole), int(separator == ";")), ("columns", wrong, wrong), *checks, ("value_types", bad, 0)]
+        if any(c[2] for c in checks):
             files.write_report_csv(fixed, f"{out}/{report}", columns, sort=REPORTS[report][1])
+        found += [(report, *c) for c in checks]
     return spark.createDataFrame(found, "report string, check string, issues bigint, fixed bigint")
 
 
+def interest_release(spark: SparkSession, root: str) -> DataFrame:
+    """Publish chart, table and map of every country from search interest, with merged regions; all their rows."""
+    tb = Tables(spark, root)
+    members = merged_members(spark, root)
+    rollup = stored(keyword_rollup(spark, root, members), "merged-rollup")
+    areas = stored(merged_areas(tb.geo_areas, members), "merged-areas")
+    rows = stored(R.interest_reports(rollup, areas, S.MIN_REGIONS, S.MIN_YEAR), "interest-reports")
+    write_interest_release(rows, rollup.select("tag_id", "tag").distinct(), areas, scratch_path(spark, "interest-release"))
+    return rows
+
+
+def write_interest_release(rows: DataFrame, tags: DataFrame, areas: DataFrame, out: str) -> None:
+    """Write each country's reports as CSV files ``out/<country>/<report>`` with the names of tags and regions."""
+    places = areas.select(F.col("code").alias("geo_code"), "country", F.col("name_local").alias("REGION"))
+    named = rows.join(tags.withColumnRenamed("tag", "TAG"), "tag_id").join(places, "geo_code")
+    named = stored(named, "named-reports")
+    for country, report in named.select("country", "report").distinct().orderBy("country", "report").collect():
+        columns = REPORTS[report][0]
+        value = next(c for c in columns if c in ("Index", "Distribution_of_tickets", "Score"))
+        chosen = named.where((F.col("country") == country) & (F.col("report") == report)).withColumnRenamed("value", value)
+        files.write_report_csv(chosen, f"{out}/{country}/{report}", columns, sort=[c for c in columns if c != value])
+
+
 def validate_release(spark: SparkSession, root: str) -> DataFrame:
     """Publish all reports of the standard country and validate them."""
     out = scratch_path(spark, "release")

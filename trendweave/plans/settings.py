@@ -25,6 +25,7 @@ MIN_YEAR = 2019
 MAP_YEAR = 2021
 VOLUME_YEAR = 2021
 MIN_TICKETS = 30
+COUNT_FILE_YEAR = 2019
 # Region merges: areas with these positions of each country fold into "<country>-X".
 MERGE_POSITIONS = [1, 2, 3]
 MERGED_SUFFIX = "-X"

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from trendweave.functions.calendar import month_start
 from trendweave.operators import counts as C
 from trendweave.operators import indices as I
 from trendweave.operators import interest as K
-from trendweave.operators.tickets import enriched_current_tickets
+from trendweave.operators.tickets import enriched_current_tickets, since
 from trendweave.plans import catalog, comparisons, counts
 from trendweave.plans import settings as S
-from trendweave.session import scratch_path
+from trendweave.session import scratch_path, stored
 from trendweave.sources import documents, files, series_files, storage
 from trendweave.sources.tables import Tables
 from trendweave.streaming.upsert import TICKET_COLUMNS, apply_batches
@@ -108,14 +109,15 @@ def keyword_rollup(spark: SparkSession, root: str) -> DataFrame:
     return series_files.read_series(spark, f"{out}/tag_series", schema).select("tag_id", "tag", "geo_code", "kind", "date", "value")
 
 
-def run_keyword_rollup(spark: SparkSession, root: str, out: str) -> DataFrame:
+def run_keyword_rollup(spark: SparkSession, root: str, out: str, members: DataFrame | None = None) -> DataFrame:
     """Write tag Time, Geo and adjusted series, replacing all earlier output of the same tags.
 
+    ``members`` lists the areas to publish as merged regions, if any.
     Returns the tags skipped because none of their keywords has a series, which are also written.
     """
     from trendweave.plans import keywords
     tb = Tables(spark, root)
-    series_files.write_series(keywords.keyword_rollup(spark, root), f"{out}/tag_series", ["tag_id"])
+    series_files.write_series(keywords.keyword_rollup(spark, root, members), f"{out}/tag_series", ["tag_id"])
     skipped = K.tags_without_series(K.current_time_series(tb.interest_time), tb.tag_keywords)
     skipped.write.mode("overwrite").parquet(f"{out}/skipped_tags")
     return spark.read.parquet(f"{out}/skipped_tags")
@@ -129,17 +131,20 @@ def ticket_routine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out}/indices").select("tag_id", "tag", "region_code", "kind", "date", "value")
 
 
-def write_ticket_routine(spark: SparkSession, root: str, out: str, country: str, categories: dict[str, list[str]]) -> None:
+def write_ticket_routine(spark: SparkSession, root: str, out: str, country: str, categories: dict[str, list[str]],
+                         merge_synonyms: bool = False) -> None:
     """Write the regional, national, geo and adjusted index tables of a country, one folder per kind.
 
-    Each category of tags, given by name terms, also gets a table that compares its tags.
+    Each category of tags, given by name terms, also gets a table that compares its tags. With
+    ``merge_synonyms`` the indices take the tags of one service as one tag.
     """
     tb = Tables(spark, root)
     tickets = enriched_current_tickets(tb)
-    storage.write_partitioned(I.run_ticket_routine(tickets, country, S.MIN_DATE), f"{out}/indices", by="kind")
-    for category, terms in categories.items():
-        (I.tag_comparison_index(tickets, tb.tags, country, S.MIN_DATE, {category: terms})
-         .write.mode("overwrite").parquet(f"{out}/comparisons/{category}"))
+    synonyms = I.synonym_tags(tb.tags) if merge_synonyms else None
+    storage.write_partitioned(I.run_ticket_routine(tickets, country, S.MIN_DATE, synonyms=synonyms), f"{out}/indices", by="kind")
+    if categories:
+        compared = I.tag_comparison_index(tickets, tb.tags, country, S.MIN_DATE, categories)
+        storage.write_partitioned(compared, f"{out}/comparisons", by="category")
 
 
 def count_file_series(spark: SparkSession, root: str) -> DataFrame:
@@ -160,6 +165,26 @@ def write_count_series(monthly: DataFrame, out: str, min_tickets: int) -> DataFr
     return dropped
 
 
+def count_file_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Turn the monthly count table into geo weights and comparisons of all tags; the tables as written."""
+    out = scratch_path(spark, "count-tables")
+    tickets = enriched_current_tickets(Tables(spark, root)).where(
+        F.col("tag_known") & F.col("region_code").isNotNull() & since("status_new_at", S.MIN_DATE))
+    monthly = tickets.groupBy(F.col("region_country").alias("country"), "region_code", "tag", month_start("status_new_at").alias("date")).agg(
+        F.count("*").alias("n"))
+    write_count_tables(stored(monthly, "monthly-counts"), out, S.COUNT_FILE_YEAR)
+    schema = "region_code string, kind string, date date, value double, country string, tag string"
+    geo = series_files.read_series(spark, f"{out}/geo", schema)
+    compared = series_files.read_series(spark, f"{out}/comparisons", "tag string, kind string, date date, value double, country string, region_code string")
+    return geo.unionByName(compared).select("country", "tag", "region_code", "kind", "date", "value")
+
+
+def write_count_tables(monthly: DataFrame, out: str, year: int) -> None:
+    """Write one geo table per tag and one comparison table per region and nation."""
+    series_files.write_series(C.count_file_geo(monthly, year), f"{out}/geo", ["country", "tag"])
+    series_files.write_series(C.count_file_comparisons(monthly), f"{out}/comparisons", ["country", "region_code"])
+
+
 CHART_COLUMNS = ["TAG", "REGION", "Year", "Month", "No_of_tickets", "Index", "Country_chosen"]
 CHART_ORDER = ["Country_chosen", "TAG", "REGION", "Year", "Month"]
 CHART_SCHEMA = "TAG string, REGION string, Year int, Month int, No_of_tickets bigint, Index double, Country_chosen int"

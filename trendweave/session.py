@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "trendweave", shuffle_partitions: int | None = None) -> SparkSession:
@@ -59,3 +59,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/trendweave/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result that several later steps read below the checkpoint root, and read it back.
+
+    Unlike a cached result it survives lost executors and holds no memory.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

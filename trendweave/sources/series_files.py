@@ -37,7 +37,7 @@ def read_csv_cells(spark: SparkSession, folder: str, glob: str | None = None, se
         .select(F.coalesce(F.max(F.size(F.split("line", sep))), F.lit(0))).first()[0]
     columns = range(widest + 1)
     schema = ", ".join(f"c{i} STRING" for i in columns)
-    opts = {"sep": sep, "nullValue": "\u0000", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    opts = {"sep": sep, "nullValue": "\u0000", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
     parsed = lines.join(first, "file").withColumn("cells", F.from_csv("line", schema, opts))
     arr = F.array(*[F.col(f"cells.c{i}") for i in columns])
     parsed = parsed.withColumn("arr", arr)
@@ -68,6 +68,19 @@ def scan_keyword_series(spark: SparkSession, folder: str) -> DataFrame:
     return row.select("keyword", "country", "geo_code", F.to_date("date").alias("date"), _num(F.col("value")).alias("value"))
 
 
+def scan_keyword_geo(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-keyword Geo files ``Geo_<country>_[<keyword>].csv`` (index, geoName, geoCode, <keyword>) at any
+    depth into the long table (keyword, country, geo_name, geo_code, value)."""
+    cells = read_csv_cells(spark, folder, glob="Geo_*.csv")
+    pattern = r"^Geo_([^_]+)_\[(.*)\]\.csv$"
+    keyed = cells.select(F.regexp_extract("file", pattern, 2).alias("keyword"), F.regexp_extract("file", pattern, 1).alias("country"),
+                         "line_id", "column", "value")
+    cell = lambda name: F.max(F.when((F.col("column") == name) & (F.col("value") != "NA"), F.col("value")))
+    row = keyed.groupBy("keyword", "country", "line_id").agg(
+        cell("geoName").alias("geo_name"), cell("geoCode").alias("geo_code"), cell(F.col("keyword")).alias("value"))
+    return row.select("keyword", "country", "geo_name", "geo_code", _num(F.col("value")).alias("value"))
+
+
 TAG_FILE = r"^([^_]+)_(\d+)_(.*)_(Time_Adjusted|Time|Geo)\.csv$"
 
 

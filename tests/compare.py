@@ -37,6 +37,11 @@ def norm(v):
     return v
 
 
+def same(a, b):
+    """Equal, or numbers that rounding half-way values has put one digit apart."""
+    return a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=0, abs_tol=2e-9)
+
+
 def canon(rows):
     out = [tuple(norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
@@ -46,4 +51,4 @@ def assert_same_rows(actual, expected, context=""):
     a, e = canon(actual), canon(expected)
     assert len(a) == len(e), f"{context}: {len(a)} rows vs {len(e)} expected"
     for i, (x, y) in enumerate(zip(a, e)):
-        assert x == y, f"{context}: row {i} differs: {x} != {y}"
+        assert len(x) == len(y) and all(map(same, x, y)), f"{context}: row {i} differs: {x} != {y}"

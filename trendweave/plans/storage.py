@@ -75,11 +75,10 @@ def run_ingest_tickets(spark: SparkSession, root: str, out: str) -> DataFrame:
     superseded, tickets quarantined and written.
     """
     tb = Tables(spark, root)
-    valid, quarantined = storage.clean_tickets(tb.tickets, tb.tags, tb.localities, tb.provinces, tb.geo_areas)
-    storage.write_partitioned(valid, f"{out}/tickets")
-    storage.write_partitioned(quarantined, f"{out}/quarantine")
-    counts = storage.ingest_counts(tb.tickets, spark.read.schema(valid.schema).parquet(f"{out}/tickets"),
-                                   spark.read.schema(quarantined.schema).parquet(f"{out}/quarantine"))
+    checked = stored(storage.checked_tickets(tb.tickets, tb.tags, tb.localities, tb.provinces, tb.geo_areas), "checked-tickets")
+    storage.write_partitioned(checked.where("reason is null").drop("reason"), f"{out}/tickets")
+    storage.write_partitioned(checked.where("reason is not null").drop("tag", "region_code"), f"{out}/quarantine")
+    counts = storage.ingest_counts(tb.tickets, checked)
     counts.write.mode("overwrite").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")
 
@@ -141,10 +140,11 @@ def write_ticket_routine(spark: SparkSession, root: str, out: str, country: str,
     tb = Tables(spark, root)
     tickets = enriched_current_tickets(tb)
     synonyms = I.synonym_tags(tb.tags) if merge_synonyms else None
-    storage.write_partitioned(I.run_ticket_routine(tickets, country, S.MIN_DATE, synonyms=synonyms), f"{out}/indices", by="kind")
+    storage.write_partitioned(I.run_ticket_routine(tickets, country, S.MIN_DATE, synonyms=synonyms), f"{out}/indices", "kind")
     if categories:
-        compared = I.tag_comparison_index(tickets, tb.tags, country, S.MIN_DATE, categories)
-        storage.write_partitioned(compared, f"{out}/comparisons", by="category")
+        compared = stored(I.tag_comparison_index(tickets, tb.tags, country, S.MIN_DATE, categories), "comparisons")
+        for category in categories:
+            compared.where(F.col("category") == category).write.mode("overwrite").parquet(f"{out}/comparisons/{category}")
 
 
 def count_file_series(spark: SparkSession, root: str) -> DataFrame:

@@ -60,3 +60,16 @@ def test_bands_reach_the_recall():
 
 def test_empty_table(documents):
     assert similar_documents(documents([])).count() == 0
+
+
+def test_one_row_stays_where_ids_repeat_or_are_null(documents):
+    long = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
+    near = [long, long + " more", long.upper()]
+    rows = [(key, text, "a") for text in near for key in (5, None)] + [(5, "another text", "a"), (None, "another text", "b"), (5, None, "a")]
+    kept = one_per_group(documents(rows)).collect()
+    assert len(kept) == 3 and len({(r.text or "").lower()[:3] for r in kept}) == 3
+
+
+def test_a_recall_out_of_reach_is_an_error():
+    with pytest.raises(ValueError):
+        choose_bands(0.03, 0.999)

@@ -49,3 +49,14 @@ def test_one_source_is_taken_once_and_documents_keep_columns(documents):
 
 def test_empty_table(documents):
     assert mix_sources(documents([])).count() == 0
+
+
+def test_rows_that_repeat_an_id_are_taken_each_by_itself(documents):
+    rows = [(k % 3, f"{'word ' * (1 + k % 7)}{k}", "ab"[k % 2]) for k in range(400)]
+    docs = documents(rows)
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    words = {s: sum(len(t.split()) for _, t, source in rows if source == s) for s in "ab"}
+    taken = {s: sum(len(r.text.split()) for r in mixed.collect() if r.source == s) for s in "ab"}
+    for source, weight in (("a", 1), ("b", 2)):
+        assert abs(taken[source] - sum(words.values()) * weight / 3) <= 10

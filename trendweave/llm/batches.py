@@ -44,7 +44,18 @@ def text_bytes(column: str):
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept`` (null matches null), with all their columns."""
-    ids = kept.select(F.col(id_col).alias("_kept_id"))
-    return docs.join(ids, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
+def with_row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, str]:
+    """``docs`` with a key that only rows with the same id and text share, and the name of its column.
+
+    Keys sort by id.
+    """
+    name = "row_key"
+    while name in docs.columns:
+        name = f"_{name}"
+    text = F.sha2(F.coalesce(text_col, F.lit("")), 256)
+    return docs.withColumn(name, F.struct(F.col(id_col).alias("id"), text.alias("text"))), name
+
+
+def give_back_memory() -> None:
+    """Return memory that Arrow has freed but keeps: Python workers stay alive between stages."""
+    pa.default_memory_pool().release_unused()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from trendweave.llm.batches import stored, text_bytes, to_batches
+from trendweave.llm.batches import give_back_memory, stored, text_bytes, to_batches
 
 FAN_OUT_BITS = 4
 DIGEST_BITS = 256
@@ -115,6 +115,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
         rows = ((d, c, sorted(ids, key=order)) for d, c, ids in equal_contents(records(), budget))
         yield from to_batches(rows, local_schema)
+        give_back_memory()
 
     def merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records():
@@ -131,6 +132,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     yield part, keep_id, size, part == winner, digest.hex()
 
         yield from to_batches(rows(), group_schema)
+        give_back_memory()
 
     id_name = id_type.simpleString()
     local = docs.select(F.col(id_col), text_bytes(text_col)).mapInArrow(

@@ -19,21 +19,27 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendweave.llm.batches import keep_rows, stored, text_bytes, to_batches
+from trendweave.llm.batches import give_back_memory, stored, text_bytes, to_batches, with_row_key
 from trendweave.llm.components import connected_components
 
 BLOCK = 1024
+BLOCK_BYTES = 8 << 20
 COLUMNS = 4096
 
 
 def choose_bands(threshold: float, recall: float, most_hashes: int = 160) -> tuple[int, int]:
-    """(bands, rows): the most rows whose bands find a pair at ``threshold`` with chance ``recall``."""
-    found = (1, 1)
+    """(bands, rows): the most rows whose bands find a pair at ``threshold`` with chance ``recall``.
+
+    Raises a ValueError if that takes more than ``most_hashes`` hashes.
+    """
+    found = None
     for rows in range(1, most_hashes + 1):
         bands = math.ceil(math.log(1 - recall) / math.log1p(-threshold ** rows)) if threshold < 1 else 1
         if bands * rows > most_hashes:
             break
         found = bands, rows
+    if found is None:
+        raise ValueError(f"a recall of {recall} at a similarity of {threshold} takes more than {most_hashes} hashes")
     return found
 
 
@@ -113,14 +119,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             grams = ngram_codes(text, n)
             if not len(grams):
                 return None, [], b""
-            # Half of each code is enough to compare two texts.
-            return hashlib.blake2b(grams.tobytes(), digest_size=16).digest(), band_keys(grams, bands, rows).tolist(), (grams >> np.uint64(32)).astype("<u4").tobytes()
+            return hashlib.blake2b(grams.tobytes(), digest_size=16).digest(), band_keys(grams, bands, rows).tolist(), grams.astype("<u8").tobytes()
 
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 made = next(to_batches((signed(t.as_py()) for t in part.column(1)), schema, max_rows=1024, max_bytes=1 << 62))
                 yield pa.RecordBatch.from_arrays([part.column(0), *made.columns], ["id", *schema.names])
+        give_back_memory()
 
     signed = docs.select(F.col(id_col).alias("id"), text_bytes(text_col)).mapInArrow(
         sign, f"id {id_type}, set_key binary, keys array<long>, grams binary")
@@ -147,9 +153,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def _compare(candidates: DataFrame, signed: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """(row, copies, root): links of each class within one pair of blocks of its candidate group."""
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = (candidates.withColumnRenamed("node", "row").join(sizes, "component")
-               .join(classes.select("row", "class_size"), "row").join(signed.select("row", "grams"), "row")
+    members = candidates.withColumnRenamed("node", "row").join(signed.select("row", "grams"), "row")
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum(F.length("grams")) / BLOCK_BYTES)).cast("int")
+    sizes = candidates.withColumnRenamed("node", "row").join(signed.select("row", "grams"), "row").groupBy("component").agg(blocks.alias("blocks"))
+    members = (members.join(sizes, "component").join(classes.select("row", "class_size"), "row")
                .withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")))
     paired = (members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
@@ -164,18 +171,24 @@ def _compare(candidates: DataFrame, signed: DataFrame, classes: DataFrame, thres
                 *_, block, row, size, grams = zip(*group)
                 if len(row) > 1:
                     block = np.array(block)
-                    copies, root = link_block([np.frombuffer(g, "<u4") for g in grams], block == low, block == high, np.array(size), threshold)
+                    copies, root = link_block([np.frombuffer(g, "<u8") for g in grams], block == low, block == high, np.array(size), threshold)
                     yield from ((row[k], int(copies[k]), row[root[k]]) for k in np.flatnonzero(copies))
 
         yield from to_batches(found(), schema)
+        give_back_memory()
 
     return paired.mapInArrow(compare, "row long, copies long, root long")
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest id stays."""
-    similar = similar_documents(docs, id_col, text_col)
-    return keep_rows(docs, similar.where(F.col(id_col).eqNullSafe(F.col("group_id"))), id_col)
+    """The documents without near duplicates: of each group one row with the smallest id stays.
+
+    Rows are told apart by id and text, so repeated or null ids keep nothing alive that has a copy.
+    """
+    keyed, key = with_row_key(docs, id_col, text_col)
+    similar = similar_documents(keyed, key, text_col)
+    kept = similar.where(F.col(key) == F.col("group_id")).select(key)
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def document_similarity(spark: SparkSession, root: str) -> DataFrame:

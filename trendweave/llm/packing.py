@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from trendweave.llm.batches import stored, text_bytes, to_batches
+from trendweave.llm.batches import give_back_memory, stored, text_bytes, to_batches
 
 RANK_GROUPS = 64
 
@@ -86,13 +86,13 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def shared_tokenizer(definition: str) -> WordTokenizer:
+def shared_tokenizer(definition: str, table_bytes: int) -> WordTokenizer:
     """One tokenizer per Python process, so that the tasks it runs share the words already seen."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, table_bytes // 320)  # a word takes about 160 bytes in each of two tables
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", table_bytes: int = 192 << 20) -> DataFrame:
     """Cut every document's tokens, with ``end_id`` last, into pieces of at most ``capacity``.
 
     Columns: the id, start (tokens of the document before the piece), length, ids (little-endian
@@ -105,7 +105,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
                         ("ids", pa.binary()), ("doc_tokens", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = shared_tokenizer(definition)
+        tokenizer = shared_tokenizer(definition, table_bytes)
 
         def rows():
             for batch in batches:
@@ -115,7 +115,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
                         piece = ids[start:start + 4 * capacity]
                         yield key.as_py(), start // 4, len(piece) // 4, piece, len(ids) // 4
 
-        yield from to_batches(rows(), schema)
+        yield from to_batches(rows(), schema, max_bytes=4 << 20)
+        give_back_memory()
 
     return docs.select(F.col(id_col).alias("id"), text_bytes(text_col)).mapInArrow(
         cut, f"id {id_type.simpleString()}, start long, length long, ids binary, doc_tokens long").withColumnRenamed("id", id_col)
@@ -176,14 +177,14 @@ def pack(pieces: DataFrame, capacity: int = 2048, order_by: tuple[str, ...] = ("
         *[c for c in pieces.columns if c != "_group"], "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, with_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, with_ids: bool = True, table_bytes: int = 192 << 20) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens, with its ids' CRC-32.
 
     ``with_ids`` adds the ids themselves. ``tokenizer_file`` defaults to word_bpe_49k.json in the
-    folder that TOKENIZER_DIR names.
+    folder that TOKENIZER_DIR names. Fewer ``table_bytes`` save memory in every Python worker and cost time.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(docs, tokenizer_file).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = token_pieces(docs, tokenizer_file, table_bytes=table_bytes).withColumn("ids_crc32", F.crc32("ids"))
     ids = ["ids"] if with_ids else []
     return pack(pieces if with_ids else pieces.drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *ids)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from trendweave.llm.batches import stored
+from trendweave.llm.batches import stored, with_row_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_BINS = 1024
@@ -85,11 +85,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """The documents of the mix, repeated as often as it takes them; rows that repeat an id go together."""
-    copies = (mix_sources(docs, id_col, source_col).where("copies > 0").groupBy(F.col(id_col).alias("_id"))
-              .agg(F.max("copies").cast("int").alias("_copies")))
-    joined = docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    """The documents of the mix, repeated as often as it takes them; rows that repeat id and text go together."""
+    keyed, key = with_row_key(docs, id_col)
+    copies = mix_sources(keyed, key, source_col).where("copies > 0").groupBy(key).agg(F.max("copies").cast("int").alias("copies"))
+    rows = keyed.select(key, F.struct(*docs.columns).alias("row")).join(copies, key)
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

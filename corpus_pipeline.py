@@ -35,7 +35,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token pieces with their places in training sequences."""
-    return packing.pack_documents(docs)
+    # Workers still hold memory of the stages before.
+    return packing.pack_documents(docs, table_bytes=32 << 20)
 
 
 STAGES = [

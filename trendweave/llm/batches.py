@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -20,6 +21,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``stored``, but the table is deleted at the end: nothing made from it may still be waiting to run."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def to_batches(rows: Iterable[tuple], schema: pa.Schema, max_rows: int = 4096, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """Group rows into record batches that hold at most about ``max_bytes`` of strings and bytes."""
     held: list[tuple] = []

@@ -19,10 +19,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendweave.llm.batches import give_back_memory, stored, text_bytes, to_batches, with_row_key
+from trendweave.llm.batches import give_back_memory, stored, stored_for_now, text_bytes, to_batches, with_row_key
 from trendweave.llm.components import connected_components
 
-BLOCK = 1024
+BLOCK = 512
 BLOCK_BYTES = 8 << 20
 COLUMNS = 4096
 
@@ -126,18 +126,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 part = batch.slice(at, 1024)
                 made = next(to_batches((signed(t.as_py()) for t in part.column(1)), schema, max_rows=1024, max_bytes=1 << 62))
                 yield pa.RecordBatch.from_arrays([part.column(0), *made.columns], ["id", *schema.names])
-        give_back_memory()
+                del part, made
+            del batch
+            give_back_memory()
 
     signed = docs.select(F.col(id_col).alias("id"), text_bytes(text_col)).mapInArrow(
         sign, f"id {id_type}, set_key binary, keys array<long>, grams binary")
-    signed = stored(signed.withColumn("row", F.monotonically_increasing_id()), "signatures")
-
-    classes = stored(signed.where("set_key is not null").groupBy("set_key").agg(
-        F.min("row").alias("row"), F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size")), "classes")
-    keys = signed.join(classes.select("row"), "row").select("row", F.posexplode("keys").alias("band", "key"))
-    buckets = keys.groupBy("band", "key").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = connected_components(keys.join(buckets, ["band", "key"]).select(F.col("row").alias("a"), F.col("first").alias("b")))
-    links = stored(_compare(candidates, signed, classes, threshold), "links")
+    # The n-grams take more room than the texts and are only needed until the links are known.
+    with stored_for_now(signed.withColumn("row", F.monotonically_increasing_id()), "signatures") as signed:
+        rows_of_sets = stored(signed.select("id", "set_key"), "rows-of-sets")
+        classes = stored(signed.where("set_key is not null").groupBy("set_key").agg(
+            F.min("row").alias("row"), F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size")), "classes")
+        keys = signed.join(classes.select("row"), "row").select("row", F.posexplode("keys").alias("band", "key"))
+        buckets = keys.groupBy("band", "key").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        candidates = connected_components(keys.join(buckets, ["band", "key"]).select(F.col("row").alias("a"), F.col("first").alias("b")))
+        links = stored(_compare(candidates, signed, classes, threshold), "links")
 
     groups = connected_components(links.select(F.col("row").alias("a"), F.col("root").alias("b")))
     linked = links.groupBy("row").agg(F.sum("copies").alias("copies"))
@@ -145,7 +148,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                .withColumn("component", F.coalesce("component", "row")))
     smallest = grouped.groupBy("component").agg(F.min("class_id").alias("group_id"))
     grouped = grouped.join(smallest, "component").drop("row", "component")
-    return signed.select("id", "set_key").join(grouped, "set_key", "left").select(
+    return rows_of_sets.join(grouped, "set_key", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"),
         F.coalesce("group_id", "id").alias("group_id"),
         (F.coalesce("copies", F.lit(0)) + F.coalesce("class_size", F.lit(1)) - 1).cast("long").alias("n_links"))

@@ -114,9 +114,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
                     for start in range(0, len(ids), 4 * capacity):
                         piece = ids[start:start + 4 * capacity]
                         yield key.as_py(), start // 4, len(piece) // 4, piece, len(ids) // 4
+                # A batch can take 64 MB: let it go before the next one comes.
+                batch = key = text = None
+                give_back_memory()
 
         yield from to_batches(rows(), schema, max_bytes=4 << 20)
-        give_back_memory()
 
     return docs.select(F.col(id_col).alias("id"), text_bytes(text_col)).mapInArrow(
         cut, f"id {id_type.simpleString()}, start long, length long, ids binary, doc_tokens long").withColumnRenamed("id", id_col)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trendweave.llm.batches import text_bytes
+from trendweave.llm.batches import give_back_memory, text_bytes
 
 PASSAGE_BYTES = 512
 
@@ -141,6 +141,7 @@ def quality_score(model: AttentionModel | None, text_col: str = "text") -> Colum
         for at in range(0, len(texts), 128):
             bags = [encode_passages(t.as_py()) for t in texts[at:at + 128]]
             scores.append(model.score(np.concatenate(bags), np.cumsum([0, *(len(b) for b in bags[:-1])])))
+        give_back_memory()
         return pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
     return score(text_bytes(text_col))

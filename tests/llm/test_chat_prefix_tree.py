@@ -68,3 +68,12 @@ def test_shared_turns_are_emitted_once_and_attention_covers_the_path(turns):
 
 def test_empty_table(turns):
     assert read_conversations(prefix_trees(turns.limit(0))).count() == 0
+
+
+def test_long_shared_beginnings_are_emitted_once(spark):
+    talks = {conv: [f"turn {k}" for k in range(100)] + [f"end {conv % 2}", f"last {conv}"] for conv in range(8)}
+    rows = [(conv, k, "user", text) for conv, talk in talks.items() for k, text in enumerate(talk)]
+    trees = prefix_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1), sequence_tokens=1 << 30)
+    per_sequence = trees.groupBy("sequence_id").agg({"conv_id": "count", "input_ids": "count"}).collect()
+    emitted, sequences = sum(r["count(input_ids)"] for r in per_sequence), len(per_sequence)
+    assert emitted <= 100 * sequences + 2 + (sequences - 1) + 8

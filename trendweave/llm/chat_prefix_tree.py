@@ -22,12 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from trendweave.llm.batches import to_batches
+from trendweave.llm.batches import stored, to_batches
 
 CLOSE = "</turn>\n"
 TO_ESCAPE = re.compile(r"(?<!\\)(\\*)(</?turn|\Z)")
 ESCAPED = re.compile(r"(?<!\\)(\\+)(</?turn|\Z)")
-ORDERED_TURNS = 64
 
 
 def escape(text: str) -> str:
@@ -54,6 +53,18 @@ def _tokenizer(definition: str):
     return tokenizer
 
 
+def tree_order(numbered: DataFrame) -> DataFrame:
+    """(conv_id, place): conversations that share their first turns, however many, get neighbouring places.
+
+    ``numbered`` has conv_id, turn_no, role and text. A conversation is compared by one short code per
+    turn. Rows without conv_id get no place.
+    """
+    codes = F.array_sort(F.collect_list(F.struct("turn_no", F.xxhash64("role", "text").alias("code"))))
+    paths = numbered.where("conv_id is not null").groupBy("conv_id").agg(F.transform(codes, lambda t: t["code"]).alias("path"))
+    in_order = paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
+    return stored(in_order.select("conv_id", F.monotonically_increasing_id().alias("place")), "tree-order")
+
+
 def prefix_trees(turns: DataFrame, tokenizer_file: str | None = None, sequence_tokens: int = 65_536) -> DataFrame:
     """Sequences of token ids for ``turns`` (conv_id, turn, role, text), one row per turn.
 
@@ -72,11 +83,8 @@ def prefix_trees(turns: DataFrame, tokenizer_file: str | None = None, sequence_t
     conversation = Window.partitionBy("conv_id")
     texts = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     numbered = texts.withColumn("turn_no", F.row_number().over(conversation.orderBy("turn", "role", "text")))
-    # The first turns are enough to bring shared beginnings together; the walk itself compares every turn.
-    early = F.when(F.col("turn_no") <= ORDERED_TURNS, F.struct("turn_no", F.xxhash64("role", "text").alias("code")))
-    path = F.transform(F.array_sort(F.collect_list(early).over(conversation)), lambda t: t["code"])
-    in_order = (numbered.withColumn("path", path).repartitionByRange("path", "conv_id")
-                .sortWithinPartitions("path", "conv_id", "turn_no").select("conv_id", "turn_no", "role", "text"))
+    in_order = (numbered.join(tree_order(numbered), "conv_id", "left").repartitionByRange("place")
+                .sortWithinPartitions("place", "turn_no").select("conv_id", "turn_no", "role", "text"))
     interval = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     schema = pa.schema([("sequence_id", pa.int64()), ("row", pa.int64()), ("conv_id", to_arrow_type(conv_type)), ("turn_no", pa.int32()),
                         ("start", pa.int64()), ("length", pa.int64()), ("position", pa.int64()), ("attends", pa.list_(interval)),

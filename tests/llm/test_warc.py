@@ -2,10 +2,12 @@ import gzip
 import hashlib
 import io
 import random
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from trendweave.llm.warc import read_archives, read_records, warc_record, write_archives
+from trendweave.llm.warc import open_folder, read_archives, read_records, warc_record, write_archives
 
 
 def record(payload, refers_to=None, key=1):
@@ -30,6 +32,17 @@ def test_pages_come_back_from_the_archives(spark, tmp_path):
     assert read_archives(write_archives(pages.limit(0), f"{tmp_path}/none")).count() == 0
 
 
+def test_several_tasks_read_the_archives(spark, tmp_path):
+    pages = spark.range(400).selectExpr("id as page_id", "'' as url", "repeat(sha2(cast(id as string), 256), 20) as html").repartition(4)
+    records = read_archives(write_archives(pages, f"{tmp_path}/archives", max_archive_bytes=20_000))
+    assert records.select(F.spark_partition_id()).distinct().count() >= 4
+
+
+def test_object_store_addresses_are_understood(monkeypatch):
+    monkeypatch.setattr("trendweave.llm.warc.fs.FileSystem", SimpleNamespace(from_uri=lambda address: address))
+    assert [open_folder(a) for a in ("s3a://store/a", "s3://store/a", "hdfs://n/a", "/a")] == ["s3://store/a", "s3://store/a", "hdfs://n/a", "/a"]
+
+
 def test_each_record_is_a_member_of_its_own():
     data = record(b"x" * 200_000) + record(b"x" * 200_000, refers_to=1, key=2)
     assert gzip.decompress(data).count(b"WARC/1.1\r\n") == 2

@@ -51,6 +51,12 @@ def warc_record(page_id, url: str | None, payload: bytes, digest: str, refers_to
     return gzip.compress(head.encode() + block + b"\r\n\r\n", 6, mtime=0)
 
 
+def open_folder(address: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of an address as Spark writes it: ``s3a`` and ``s3n`` are its names for S3."""
+    scheme, colon, rest = address.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{rest}" if colon and scheme in ("s3a", "s3n") else address)
+
+
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", min_shared_bytes: int = 100,
                    max_archive_bytes: int = 1 << 30) -> DataFrame:
     """Write (page_id, url, html) rows as .warc.gz files in ``folder``; return their paths.
@@ -68,7 +74,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         "page_id", "url", "payload", "digest", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = fs.FileSystem.from_uri(folder)
+        files, base = open_folder(folder)
         files.create_dir(base, recursive=True)
         out, paths = None, []
         for batch in batches:
@@ -176,19 +182,20 @@ def read_records(file) -> Iterator[tuple]:
 
 
 def read_archives(paths: DataFrame) -> DataFrame:
-    """The records of the archives named in column ``path``, one archive per task at a time."""
+    """The records of the archives named in column ``path``, which are dealt out evenly, one to a task."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
                 for path in batch.column(0).to_pylist():
-                    files, at = fs.FileSystem.from_uri(path)
+                    files, at = open_folder(path)
                     with files.open_input_stream(at, compression=None) as file:
                         for record in read_records(file):
                             yield path, *record
 
         yield from to_batches(rows(), RECORD_ARROW, max_rows=512)
 
-    return paths.select("path").repartition("path").mapInArrow(read, RECORD_SCHEMA)
+    # The list is tiny: without a number Spark would join it into a single task.
+    return paths.select("path").repartition(max(1, paths.count())).mapInArrow(read, RECORD_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

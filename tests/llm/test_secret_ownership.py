@@ -37,5 +37,17 @@ def test_owners_tell_examples_from_live_secrets(documents):
     assert found == {1: [(["access"], 0, 1)], 2: [(["access"], 0, 1)], 3: [(["opaque"], 1, 0)] * 2, 4: [([], 0, 1)], 5: [([], 0, 1)], 6: [([], 0, 0)]}
 
 
+def test_a_value_in_many_repositories_is_an_example(spark):
+    rows = [(k, f"use {OPAQUE} here", "a", f"repo{k}") for k in range(4)] + [(k, f"use {OPAQUE[::-1]} here", "a", f"repo{k}") for k in range(4, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    assert {r.doc_id: (r.n_live, r.n_examples) for r in find(docs)} == {k: (0, 1) if k < 4 else (1, 0) for k in range(7)}
+
+
+def test_a_text_with_very_many_secrets(documents):
+    text = "é token=abcdefgh " * 100_000
+    [row] = find_secrets(documents([text]), F.col("source"), F.col("lang")).select("base.start", "base.end").collect()
+    assert list(zip(row.start, row.end)) == [(17 * k + 2, 17 * k + 16) for k in range(100_000)]
+
+
 def test_empty_table(documents):
     assert find(documents([])) == []

@@ -1,13 +1,14 @@
 """Find secrets in texts and tell live-looking ones from examples by who uses them.
 
 Patterns find candidates with their places. Every candidate's hash is then counted over the whole
-corpus by distinct owners and repositories: a value that many owners hold is a copied example, one
-that stays with a single owner looks live. Unlabelled random-looking strings count as secrets only if
+corpus by distinct owners and repositories: a value that several owners hold, or that one owner has
+copied to many repositories, is an example; one that stays with its owner looks live. Unlabelled random-looking strings count as secrets only if
 they look live. Everything runs as DataFrame operations; texts are read once and never shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -36,6 +37,12 @@ PATTERNS = (
 OPAQUE = Pattern("opaque", r"[A-Za-z0-9_-]{20,}", 0, 20, "[A-Za-z0-9_-]{20}")
 
 SPAN = "struct<start:int,kind_no:int,kind:string,end:int,value:string>"
+BLOCK = 256
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def spans_of(text: Column, pattern: Pattern, kind_no: int) -> Column:
@@ -50,7 +57,7 @@ def spans_of(text: Column, pattern: Pattern, kind_no: int) -> Column:
     steps = F.zip_with(F.zip_with(matches, values, lambda m, v: F.struct(F.length(m).alias("size"), v.alias("value"))),
                        F.slice(F.transform(between, F.length), 1, F.size(matches)),
                        lambda m, gap: F.struct(gap.alias("gap"), m["size"].alias("size"), m["value"].alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    none = F.array().cast(f"array<{SPAN}>")
 
     def add(state: Column, step: Column) -> Column:
         begin = state["at"] + step["gap"]
@@ -60,9 +67,19 @@ def spans_of(text: Column, pattern: Pattern, kind_no: int) -> Column:
         return F.struct(end.alias("at"), F.when(F.length(step["value"]) >= pattern.least, F.concat(state["found"], F.array(span)))
                         .otherwise(state["found"]).alias("found"))
 
+    def in_blocks(every: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(BLOCK)), lambda k: F.slice(every, k, BLOCK))
+
+    def found_in(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda at, step: at + step["gap"] + step["size"]))
+        return with_value(lengths, lambda known: F.flatten(F.transform(blocks, lambda block, k: F.aggregate(
+            block, F.struct(F.aggregate(F.slice(known, 1, k), F.lit(0), lambda at, n: at + n).alias("at"), none.alias("found")),
+            add, lambda s: s["found"]))))
+
+    # Every addition copies its list, so long lists are made in blocks.
+    found = with_value(steps, lambda every: with_value(in_blocks(every), found_in))
     # Most texts hold no secret, and only those that may hold one are taken apart.
-    return (F.when(F.regexp_like(text, F.lit(pattern.hint)), F.aggregate(steps, start, add, lambda s: s["found"]))
-            .otherwise(F.array().cast(f"array<{SPAN}>")))
+    return (F.when(F.regexp_like(text, F.lit(pattern.hint)), found).otherwise(none))
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
@@ -78,12 +95,12 @@ def joined_spans(spans: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_col: str = "doc_id", text_col: str = "text",
-                 max_live_owners: int = 1) -> DataFrame:
+                 max_live_owners: int = 1, max_live_repositories: int = 3) -> DataFrame:
     """One row per document with its secrets.
 
     Columns: the id, base (array of spans of the three labelled kinds), found (base and the opaque
-    strings that look live; both by start, then kind), n_live and n_examples (candidates whose value
-    at most ``max_live_owners`` owners hold, and the others). A null text is an empty one; documents
+    strings that look live; both by start, then kind), n_live and n_examples (candidates whose value at
+    most ``max_live_owners`` owners hold in at most ``max_live_repositories`` repositories, and the others). A null text is an empty one; documents
     that repeat id and text give equal rows; an empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -96,7 +113,7 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_col: str
     clear = F.filter("opaque", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     candidates = scanned.select("id", "text_key", "owner", "repository", F.explode(F.concat("base", clear)).alias("span"))
     candidates = candidates.withColumn("hash", F.sha2("span.value", 256))
-    live = F.col("owners") <= max_live_owners
+    live = (F.col("owners") <= max_live_owners) & (F.col("repositories") <= max_live_repositories)
     judged = candidates.drop("owner", "repository").distinct().join(ownership(candidates), "hash")
     verdicts = judged.groupBy("id", "text_key").agg(
         F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_examples"),

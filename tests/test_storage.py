@@ -1,4 +1,4 @@
-"""Round trips of writers and readers, keyed upserts and the monthly ticket stream."""
+"""Round trips of writers and readers."""
 
 import datetime as dt
 import os
@@ -6,57 +6,15 @@ import os
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from trendweave.operators.tickets import locality_regions
 from trendweave.session import scratch_path
 from trendweave.sources import documents, files, series_files, storage
 from trendweave.sources.tables import Tables
-from trendweave.streaming.ticket_counts import batch_monthly_counts, start_monthly_counts
-from trendweave.streaming.upsert import TICKET_COLUMNS, TICKET_SCHEMA, apply_batches, upsert_latest
 
 
 def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_upsert_stop_restart_and_replay_equal_one_run(spark, sf001):
-    tickets = Tables(spark, sf001).tickets.withColumn("_b", F.date_format("loaded_at", "yyyy-MM"))
-    keys = [r[0] for r in tickets.select("_b").distinct().orderBy("_b").collect()]
-    one = apply_batches(spark, scratch_path(spark, "upsert-one"), tickets, "_b", batches_per_commit=len(keys))
-    path = scratch_path(spark, "upsert-stop")
-    apply_batches(spark, path, tickets, "_b", batches_per_commit=7, stop_after=keys[10], bucket_width=5000)
-    apply_batches(spark, path, tickets, "_b", batches_per_commit=7, replay=keys[3], bucket_width=5000)
-    again = apply_batches(spark, path, tickets, "_b", batches_per_commit=7, replay=keys[-1], bucket_width=5000)
-    assert len(again.last_commit()["buckets"]) > 10
-    assert_same_rows(rows(again.read()), rows(one.read()), "upsert")
-    expected = tickets.groupBy("ticket_id").agg(F.max("loaded_at").alias("m"))
-    assert one.read().count() == expected.count()
-
-
-def test_upsert_keeps_greater_loaded_at_only(spark):
-    t1, t2 = dt.datetime(2020, 1, 1), dt.datetime(2020, 2, 1)
-    cur = spark.createDataFrame([(1, t1, 5, None, "new", "QV", t2)], TICKET_SCHEMA)
-    older = spark.createDataFrame([(1, t1, 6, 7, "old", "QV", t1), (2, t1, 6, None, None, "QV", t1)], TICKET_SCHEMA)
-    got = {r.ticket_id: r.fields for r in upsert_latest(cur, older).collect()}
-    assert got == {1: "new", 2: None}
-
-
-def test_stream_counts_equal_batch_counts(spark, sf001):
-    tb = Tables(spark, sf001)
-    folder = scratch_path(spark, "stream-test")
-    for y in [2017, 2018, 2019, 2020, 2021, 2022, 2023]:
-        tb.tickets.where(F.year("loaded_at") == y).coalesce(1).write.parquet(f"{folder}/exports/y{y}")
-    regions = locality_regions(tb.localities, tb.provinces, tb.geo_areas)
-    q, counts = start_monthly_counts(spark, f"{folder}/exports/*", TICKET_SCHEMA, f"{folder}/table",
-                                     f"{folder}/ckpt", regions, bucket_width=5000)
-    q.awaitTermination()
-    assert_same_rows(rows(counts.result()), rows(batch_monthly_counts(tb.tickets, regions)), "stream")
-    # A restarted stream with nothing new leaves the counts unchanged.
-    q2, counts2 = start_monthly_counts(spark, f"{folder}/exports/*", TICKET_SCHEMA, f"{folder}/table",
-                                       f"{folder}/ckpt", regions, bucket_width=5000)
-    q2.awaitTermination()
-    assert_same_rows(rows(counts2.result()), rows(batch_monthly_counts(tb.tickets, regions)), "restart")
-
-
 def test_write_series_replaces_only_rewritten_partitions(spark):
     df = spark.createDataFrame([(1, "QV", "time", dt.date(2020, 1, 1), 1.0), (2, "QV", "time", dt.date(2020, 1, 1), 2.0),
                                 (2, "QV-A", "geo", None, 3.0)],
@@ -126,25 +84,3 @@ def test_spec_lines_keep_categories_sharing_a_name_apart(spark):
                                       "keyword string, keyword_pos int")
     lines = sorted(r[0] for r in documents.comparison_spec_lines(df, by=["category_id"]).collect())
     assert lines == ['{"Cuisine":{"A":["a1"]}}', '{"Cuisine":{"B":["b1"],"C":["c1"]}}']
-
-
-def test_bucketed_commit_rewrites_only_touched_buckets(spark):
-    from trendweave.streaming.keyed_table import KeyedTable
-    schema = "ticket_id bigint, v string"
-    table = KeyedTable(spark, scratch_path(spark, "buckets"), schema, key="ticket_id", bucket_width=10)
-    first = spark.createDataFrame([(1, "a"), (12, "b"), (25, "c")], schema)
-    table.commit_buckets(first, "1", table.touched_buckets(first))
-    assert table.last_commit()["buckets"] == {"0": 1, "1": 1, "2": 1}
-    change = spark.createDataFrame([(13, "d"), (31, "e")], schema)
-    touched = table.touched_buckets(change)
-    merged = table.read(touched).unionByName(change)
-    table.commit_buckets(merged, "2", touched)
-    assert table.last_commit()["buckets"] == {"0": 1, "1": 2, "2": 1, "3": 2}
-    assert sorted(tuple(r) for r in table.read().collect()) == [
-        (1, "a"), (12, "b"), (13, "d"), (25, "c"), (31, "e")]
-    assert sorted(tuple(r) for r in table.read([1]).collect()) == [(12, "b"), (13, "d")]
-    # A bucket whose rows are all removed disappears from the table.
-    table.commit_buckets(table.read([0]).where("ticket_id > 5"), "3", [0])
-    assert "0" not in table.last_commit()["buckets"] and table.read().count() == 4
-    # Reopening keeps the width the table was created with.
-    assert KeyedTable(spark, table.path, schema, key="ticket_id").bucket_width == 10

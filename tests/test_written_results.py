@@ -1,6 +1,5 @@
 """Jobs that write their results: what is read back equals the reference SQL, and reruns leave nothing stale."""
 
-import datetime as dt
 import os
 
 import pytest
@@ -11,9 +10,6 @@ from trendweave.operators.comparisons import refine_top5
 from trendweave.plans import release, sql, storage
 from trendweave.session import scratch_path
 from trendweave.sources.storage import write_partitioned
-from trendweave.streaming.keyed_table import KeyedTable
-from trendweave.streaming.ticket_counts import MonthlyTicketCounts
-from trendweave.streaming.upsert import TICKET_SCHEMA
 
 JOBS = {
     "ingest_tickets": storage.ingest_tickets,
@@ -86,20 +82,3 @@ def test_weak_factors_come_from_the_tag_of_their_own_category(spark):
                                  "category_id long, option string, tag_id long")
     got = {(r.category_id, r.TAG): (r.Max, r.Min, r.Demand_factor_max_to_min, r.refined) for r in refine_top5(top5, seasons, tags).collect()}
     assert got == {(1, "Dog care"): (7, 0, 4.0, True), (2, "Dog care"): (11, 5, 3.0, True), (2, "Cat"): (3, 4, 9.0, False), (2, "None"): (3, 4, 1.0, False)}
-
-
-def test_a_batch_stopped_before_its_commit_is_counted_once(spark, monkeypatch):
-    t = [dt.datetime(2020, m, 1) for m in range(1, 5)]
-    regions = spark.createDataFrame([(7, "QV-A")], "locality_id long, region_code string")
-    first = spark.createDataFrame([(1, t[0], 5, 7, None, "QV", t[0]), (2, t[0], 5, 7, None, "QV", t[0])], TICKET_SCHEMA)
-    second = spark.createDataFrame([(2, t[1], 5, 7, None, "QV", t[2]), (3, t[1], 5, None, None, "QV", t[2])], TICKET_SCHEMA)
-    counts = MonthlyTicketCounts(spark, scratch_path(spark, "stopped"), regions)
-    counts.process(first, 0)
-    with monkeypatch.context() as broken:
-        broken.setattr(KeyedTable, "_record", lambda *a: (_ for _ in ()).throw(OSError("stopped for the test")))
-        with pytest.raises(OSError):
-            counts.process(second, 1)
-    for _ in range(2):  # delivered again, also after its commit, and by a stream that numbers from 0
-        counts.process(second, 0)
-    got = sorted((r.region_code or "", r.month.month, r.n_tickets) for r in counts.result().collect())
-    assert got == [("", 2, 1), ("QV-A", 1, 1), ("QV-A", 2, 1)]

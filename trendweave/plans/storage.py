@@ -23,7 +23,6 @@ from trendweave.plans import settings as S
 from trendweave.session import scratch_path, stored
 from trendweave.sources import documents, files, series_files, storage
 from trendweave.sources.tables import Tables
-from trendweave.streaming.upsert import TICKET_COLUMNS, apply_batches
 
 log = logging.getLogger(__name__)
 
@@ -246,11 +245,3 @@ def build_comparison_spec(spark: SparkSession, root: str) -> DataFrame:
                                                 F.posexplode_outer("keywords").alias("keyword_pos", "keyword")), path)
     return (documents.scan_comparison_spec(spark, path).groupBy("category", "option")
             .agg(F.array_sort(F.collect_list("keyword")).alias("keywords")))
-
-
-def upsert_ticket_table(spark: SparkSession, root: str) -> DataFrame:
-    """Ticket exports applied to a keyed table in the order they were loaded, one quarter per commit."""
-    quarter = F.concat(F.year("loaded_at"), F.lit("-"), F.quarter("loaded_at"))
-    exports = Tables(spark, root).tickets.withColumn("_batch", quarter)
-    table = apply_batches(spark, scratch_path(spark, "ticket-table"), exports, "_batch")
-    return table.read().select(*TICKET_COLUMNS)

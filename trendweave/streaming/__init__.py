@@ -1 +1 @@
-"""Incremental maintenance: keyed upserts of ticket exports and streaming monthly counts."""
+"""Streams of ticket exports: the current row of every ticket, and monthly counts kept up to date."""

@@ -1,90 +1,82 @@
 """Monthly new-ticket counts kept current from a stream of ticket exports.
 
-Each micro-batch (``foreachBatch``) compares the batch's latest row per ticket
-with the stored current row; a newer row moves the ticket from its old
-(country, tag, region, month) group to its new one, emitted as -1/+1 deltas.
-Deltas are added to the count table. Ticket state is bucketed by id range, so
-a batch reads and rewrites only the buckets of its tickets; the count table is
-small (countries x tags x regions x months). One commit record publishes state
-and counts together, so a batch that stopped half-way leaves both as they were.
-A batch delivered again changes nothing, because no row of it is newer than the
-state, and nothing is dropped for lateness.
+A ticket counts once, in the group (country, tag, region, month) of its latest export, however late that
+arrives. The stream's state holds each ticket's group; an export that moves a ticket takes one from its old
+group and adds one to the new. Each micro-batch appends its summed changes under its number, and the counts
+are the sums of all changes. After a stop Spark repeats the last micro-batch from the same state, so a batch
+written twice has the same rows twice, of which readers take one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+from collections import Counter
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trendweave.functions.calendar import month_start
-from trendweave.streaming.keyed_table import DEFAULT_BUCKET_WIDTH, KeyedTable
-
-STATE_SCHEMA = "ticket_id bigint, country string, tag_id bigint, locality_id bigint, month date, loaded_at timestamp"
-COUNT_SCHEMA = "country string, tag_id bigint, region_code string, month date, n_tickets bigint"
-COUNT_KEYS = ["country", "tag_id", "region_code", "month"]
-
-
-class MonthlyTicketCounts:
-    """State (current row per ticket) and counts under ``path``; regions come from ``regions``
-    (locality_id -> region_code), looked up when counting."""
-
-    def __init__(self, spark: SparkSession, path: str, regions: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH):
-        self.spark = spark
-        self.state = KeyedTable(spark, f"{path.rstrip('/')}/state", STATE_SCHEMA, key="ticket_id",
-                                bucket_width=bucket_width)
-        self.path = path.rstrip("/")
-        self.regions = regions.select("locality_id", "region_code")
-
-    def _group(self, df: DataFrame) -> DataFrame:
-        return df.join(self.regions, "locality_id", "left")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("ticket_id").orderBy(F.col("loaded_at").desc())
-        new = (batch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-               .select("ticket_id", "country", "tag_id", "locality_id", month_start("status_new_at").alias("month"),
-                       "loaded_at"))
-        touched = self.state.touched_buckets(new)
-        state = self.state.read(touched)
-        old = state.join(new.select("ticket_id"), "ticket_id", "left_semi")
-        o = old.select("ticket_id", F.col("loaded_at").alias("_old_at"))
-        changed = new.join(o, "ticket_id", "left").where(F.col("_old_at").isNull() | (F.col("loaded_at") > F.col("_old_at")))
-        changed = changed.drop("_old_at").persist()
-        removed = old.join(changed.select("ticket_id"), "ticket_id", "left_semi")
-        deltas = (self._group(changed).select(*COUNT_KEYS, F.lit(1).cast("bigint").alias("d"))
-                  .unionByName(self._group(removed).select(*COUNT_KEYS, F.lit(-1).cast("bigint").alias("d"))))
-        counts = (self.result().select(*COUNT_KEYS, F.col("n_tickets").alias("d")).unionByName(deltas)
-                  .groupBy(*COUNT_KEYS).agg(F.sum("d").alias("n_tickets")).where(F.col("n_tickets") > 0))
-        new_state = state.join(changed.select("ticket_id"), "ticket_id", "left_anti").unionByName(changed)
-        last = self.state.last_commit()
-        folder = f"{self.path}/counts/v={last['version'] + 1 if last else 1:08d}"
-        counts.write.mode("overwrite").parquet(folder)
-        self.state.commit_buckets(new_state, batch_id, touched, counts=folder)
-        changed.unpersist()
-
-    def result(self) -> DataFrame:
-        """The counts of all committed batches."""
-        last = self.state.last_commit()
-        if last is None:
-            return self.spark.createDataFrame([], COUNT_SCHEMA)
-        return self.spark.read.schema(COUNT_SCHEMA).parquet(last["counts"])
-
-
-def start_monthly_counts(spark: SparkSession, source_dir: str, schema: str, table_path: str,
-                         checkpoint: str, regions: DataFrame, files_per_batch: int = 1,
-                         bucket_width: int = DEFAULT_BUCKET_WIDTH) -> tuple[StreamingQuery, MonthlyTicketCounts]:
-    """Start the stream over Parquet export files in ``source_dir``."""
-    counts = MonthlyTicketCounts(spark, table_path, regions, bucket_width)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    q = (stream.writeStream.foreachBatch(counts.process).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    return q, counts
+from trendweave.operators.tickets import current_tickets
+from trendweave.streaming.upsert import read_changes, start_changes
+
+GROUP = ["country", "tag_id", "region_code", "month"]
+GROUP_SCHEMA = "country string, tag_id bigint, region_code string, month date"
+CHANGE_SCHEMA = f"{GROUP_SCHEMA}, change bigint, batch bigint"
+
+
+def with_group(tickets: DataFrame, regions: DataFrame) -> DataFrame:
+    """Tickets with the columns they are counted by; ``regions`` maps locality_id to region_code."""
+    return (tickets.join(regions.select("locality_id", "region_code"), "locality_id", "left")
+            .withColumn("month", month_start("status_new_at")))
+
+
+def move_tickets(key: tuple, exports: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes of the counts when exports of neighbouring tickets arrive; the state is each ticket's group and load time."""
+    held = json.loads(state.get[0]) if state.exists else {}
+    moves: Counter[str] = Counter()
+    for part in exports:
+        for ticket, group, loaded in zip(part["ticket"], part["group"], part["loaded"]):
+            old = held.get(ticket)
+            if old is None or loaded > old[1]:
+                moves[group] += 1
+                if old is not None:
+                    moves[old[0]] -= 1
+                held[ticket] = (group, loaded)
+    state.update((json.dumps(held),))
+    yield pd.DataFrame(moves.items(), columns=["group", "change"])
+
+
+def count_tickets(exports: DataFrame, regions: DataFrame, path: str, tickets_per_state: int = 100) -> StreamingQuery:
+    """Apply a stream of exports to the counts in ``path``; a later call goes on where the last one stopped.
+
+    ``tickets_per_state`` consecutive ticket ids share an entry of the state, as a Python call per ticket is slow;
+    it must stay the same between calls.
+    """
+    # Groups pass through Python as JSON text, which keeps nulls and large ids as they are.
+    tickets = with_group(exports, regions).select(
+        F.expr(f"ticket_id div {tickets_per_state}").alias("neighbours"), F.coalesce(F.col("ticket_id").cast("string"), F.lit("")).alias("ticket"),
+        F.to_json(F.struct(*GROUP)).alias("group"), F.coalesce(F.unix_micros("loaded_at"), F.lit(-2**63)).alias("loaded"))
+    moves = tickets.groupBy("neighbours").applyInPandasWithState(move_tickets, "group string, change long", "tickets string", "update",
+                                                                GroupStateTimeout.NoTimeout)
+
+    def write(batch: DataFrame, number: int) -> None:
+        sums = batch.groupBy("group").agg(F.sum("change").alias("change")).where("change != 0")
+        (sums.select(F.from_json("group", GROUP_SCHEMA).alias("g"), "change", F.lit(number).cast("long").alias("batch"))
+         .select("g.*", "change", "batch").write.mode("append").parquet(f"{path}/changes"))
+
+    return start_changes(moves, path, write)
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Tickets per country, tag, region and month after all micro-batches so far."""
+    return (read_changes(spark, path, CHANGE_SCHEMA).distinct().groupBy(*GROUP).agg(F.sum("change").alias("n_tickets"))
+            .where("n_tickets > 0"))
 
 
 def batch_monthly_counts(tickets: DataFrame, regions: DataFrame) -> DataFrame:
-    """The same counts computed in one batch over the whole table (the stream's target)."""
-    w = Window.partitionBy("ticket_id").orderBy(F.col("loaded_at").desc())
-    cur = tickets.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return (cur.join(regions.select("locality_id", "region_code"), "locality_id", "left")
-            .groupBy("country", "tag_id", "region_code", month_start("status_new_at").alias("month"))
-            .agg(F.count("*").alias("n_tickets")))
+    """The same counts computed at once over a whole table."""
+    return with_group(current_tickets(tickets), regions).groupBy(*GROUP).agg(F.count("*").alias("n_tickets"))

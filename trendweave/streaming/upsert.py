@@ -1,58 +1,54 @@
-"""Apply ticket exports batch by batch to a table keyed by ticket_id.
+"""Keep the current row of every ticket from a stream of exports.
 
-Upsert rule: a row replaces the stored row of its ticket only when its
-``loaded_at`` is greater. The rule is associative and idempotent, so several
-consecutive batches may be applied in one commit, a replayed batch changes
-nothing, and a restart after any commit reaches the same final table as one
-uninterrupted run.
+A row replaces its ticket's current one only when its ``loaded_at`` is greater. The current rows are the
+stream's aggregation state, so its checkpoint records which exports are applied. Each micro-batch appends
+the tickets it changed to the table, whose readers take the latest row per ticket. A micro-batch that is
+written twice, after a stop, or an export that is delivered again therefore changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from trendweave.streaming.keyed_table import DEFAULT_BUCKET_WIDTH, KeyedTable
+from trendweave.operators.tickets import current_tickets
 
 TICKET_SCHEMA = ("ticket_id bigint, status_new_at timestamp, tag_id bigint, locality_id bigint, fields string, "
                  "country string, loaded_at timestamp")
 TICKET_COLUMNS = ["ticket_id", "status_new_at", "tag_id", "locality_id", "fields", "country", "loaded_at"]
 
 
-def upsert_latest(current: DataFrame, batch: DataFrame, key: str = "ticket_id", order: str = "loaded_at") -> DataFrame:
-    """Rows of ``current`` replaced by ``batch`` rows with a greater ``order`` value, per key."""
-    both = current.select(*TICKET_COLUMNS).unionByName(batch.select(*TICKET_COLUMNS))
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def apply_batches(spark: SparkSession, table_path: str, exports: DataFrame, batch_col: str,
-                  batches_per_commit: int = 1, stop_after=None, replay=None,
-                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> KeyedTable:
-    """Apply ``exports`` grouped by ``batch_col`` in ascending order, resuming after the last commit.
-
-    Batches are applied ``batches_per_commit`` at a time; ``stop_after`` ends
-    the run after the commit holding that batch (to emulate a stop), and
-    ``replay`` re-applies one already committed batch first. The table is
-    bucketed by ticket id ranges of ``bucket_width``; a commit reads and
-    rewrites only the buckets its rows touch.
-    """
-    table = KeyedTable(spark, table_path, TICKET_SCHEMA, key="ticket_id", bucket_width=bucket_width)
-
-    def apply(rows: DataFrame, batch) -> None:
-        touched = table.touched_buckets(rows)
-        table.commit_buckets(upsert_latest(table.read(touched), rows), batch, touched)
-
-    keys = [r[0] for r in exports.select(batch_col).distinct().orderBy(batch_col).collect()]
-    if replay is not None:
-        last = table.last_commit()
-        apply(exports.where(F.col(batch_col) == F.lit(replay)), last["batch"] if last else None)
-    last = table.last_commit()
-    done = last["batch"] if last else None
-    pending = [k for k in keys if done is None or str(k) > str(done)]
-    for i in range(0, len(pending), batches_per_commit):
-        group = pending[i:i + batches_per_commit]
-        apply(exports.where(F.col(batch_col).isin(group)), str(group[-1]))
-        if stop_after is not None and any(str(k) == str(stop_after) for k in group):
-            break
-    return table
+def export_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """Ticket exports (Parquet files in ``folder`` or its subfolders) as a stream, oldest files first."""
+    return (spark.readStream.schema(TICKET_SCHEMA).option("recursiveFileLookup", True)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+
+
+def start_changes(changes: DataFrame, path: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Pass each micro-batch of ``changes`` to ``write`` until all present input is applied; progress is kept in ``path/checkpoint``."""
+    return (changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{path}/checkpoint")
+            .trigger(availableNow=True).start())
+
+
+def read_changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The changes written so far below ``path``; none before the first micro-batch."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/changes")
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/changes")
+
+
+def upsert_tickets(exports: DataFrame, path: str) -> StreamingQuery:
+    """Apply a stream of exports to the ticket table in ``path``; a later call goes on where the last one stopped."""
+    # A struct as order also keeps tickets that have no load time at all.
+    latest = F.max_by(F.struct(*TICKET_COLUMNS), F.struct("loaded_at"))
+    changed = exports.groupBy(F.col("ticket_id").alias("key")).agg(latest.alias("row")).select("row.*")
+    return start_changes(changed, path, lambda rows, _: rows.write.mode("append").parquet(f"{path}/changes"))
+
+
+def read_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """The current row of every ticket in the table."""
+    return current_tickets(read_changes(spark, path, TICKET_SCHEMA))

@@ -1,4 +1,4 @@
-"""Jobs that write and reload results: reports, series, snapshots, ingest and upserts.
+"""Jobs that write and reload results: reports, series, snapshots and ingest.
 
 Output folders are created below the session's checkpoint folder
 (``spark.checkpoint.dir``), a shared location on a cluster.

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trendweave.llm.bilinear_lm import ENDING_CLASSES, Vocabulary, new_network, score_texts
+from trendweave.llm.bilinear_lm import ENDING_CLASSES, Vocabulary, as_rows, from_rows, new_network, score_texts
 
 
 def corpus():
@@ -50,6 +50,23 @@ def test_context_tells_apart_words_beyond_the_most_frequent(documents):
     assert sum(r.score - r.base_score for r in rows) > 0.6 * sum(r.n_tokens for r in rows)
 
 
+def test_many_tasks_learn_nearly_as_much_as_few(documents):
+    # Made-up pairs of words: most tasks never see a given pair.
+    random.seed(7)
+    docs = documents([" ".join(f"{k}left {k}right" for k in random.choices(range(400), k=40)) for _ in range(2400)])
+    gains = []
+    for tasks in (2, 40):
+        rows = score_texts(docs.repartition(tasks), F.col("doc_id") % 7 == 2).where("held_out").collect()
+        gains.append(sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows))
+    assert gains[1] > 0.6 * gains[0] > 0.3, gains
+
+
+def test_parameters_keep_their_values_as_rows():
+    network = new_network(np.full(70, 1 / 70), 3, 8, seed=1)
+    back = from_rows(as_rows(network.values), network.values)
+    assert all(np.array_equal(a, b) for a, b in zip(back, network.values))
+
+
 def test_tables_without_training_rows(documents):
     assert score_texts(documents([]), F.lit(False)).count() == 0
     row = score_texts(documents(["some words"]), F.lit(True)).first()

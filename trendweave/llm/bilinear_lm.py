@@ -4,8 +4,8 @@ Words are counted over all training documents. Every frequent word has learned v
 context and as target. Rare words share vectors by their ending, and only there a word's count gives its
 part of the probability. Neighbours in frequency form groups: the network predicts the next word's group
 from the words before it, then the word within the group, so both levels are normalised by small matrix
-products. Every task trains on its own documents and the changes are averaged, so training covers the
-whole corpus and only one set of parameters reaches the driver.
+products. Every task trains on its own documents; each word's changes are averaged over the tasks that saw it.
+Training covers the whole corpus and only one set of parameters reaches the driver.
 """
 
 from __future__ import annotations
@@ -107,7 +107,12 @@ def _contrast(target: np.ndarray, bias: np.ndarray, predicted: np.ndarray, after
     """
     right, wrong = target[after], target[noise]
     true = 1 / (1 + np.exp(expected[after] - bias[after] - np.einsum("td,td->t", predicted, right))) - 1
-    false = 1 / (1 + np.exp((expected[noise] - bias[noise]) - predicted @ wrong.T))
+    # The odds of every row and noise target are the largest array here, so they are worked out in place.
+    false = predicted @ -wrong.T
+    false += expected[noise] - bias[noise]
+    np.exp(false, out=false)
+    false += 1
+    np.reciprocal(false, out=false)
     steps = np.concatenate([true[:, None] * predicted, false.T @ predicted])
     return true[:, None] * right + false @ wrong, np.concatenate([after, noise]), steps, np.concatenate([true, false.sum(axis=0)])
 
@@ -190,20 +195,50 @@ def count_words(docs: DataFrame, text_col: str, most_held: int = 500_000) -> Dat
     return docs.select(text_bytes(text_col)).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def as_rows(values: Parameters) -> np.ndarray:
+    """All parameters as one matrix: a row for each word's two vectors, then rows that hold all other numbers."""
+    width = 2 * values.context.shape[1]
+    others = np.concatenate([v.ravel() for v in (values.bias, values.group_target, values.group_bias, values.place)])
+    rows = np.zeros((len(values.context) + -(-len(others) // width), width), np.float32)
+    rows[:len(values.context), :width // 2] = values.context
+    rows[:len(values.target), width // 2:] = values.target
+    rows[len(values.context):].ravel()[:len(others)] = others
+    return rows
+
+
+def from_rows(rows: np.ndarray, like: Parameters) -> Parameters:
+    """The parameters that ``as_rows`` has put into ``rows``, in the shapes of ``like``."""
+    words, size = like.context.shape
+    shapes = [v.shape for v in (like.bias, like.group_target, like.group_bias, like.place)]
+    parts = np.split(rows[words:].ravel(), np.cumsum([np.prod(shape) for shape in shapes]))
+    return Parameters(rows[:words, :size].copy(), rows[:len(like.target), size:].copy(), *(part.reshape(shape) for part, shape in zip(parts, shapes)))
+
+
 def train(texts: DataFrame, shares: np.ndarray, places: int, size: int, seed: int, rounds: int, batch: int = 1024,
-          noise: int = 128, rate: float = 0.1, slice_size: int = 8192) -> Network:
+          noise: int = 128, rate: float = 0.1, slice_rows: int = 256) -> Network:
     """Train on all texts, given as the column ``words``; ``shares`` has how often each word number occurs.
 
-    In every round each task starts from the last round's parameters, and the mean of all tasks' changes is
-    added to them. Changes travel in slices, so no task holds more than some slices of them.
+    In every round each task starts from the last round's parameters. A word's vectors then change by the mean over
+    the tasks that saw the word, weighted by how often they did, so what is learned about it does not fade as
+    tasks are added; everything else changes by the mean over all tasks. Tasks send only the vectors of words that they
+    saw, in slices, so no task holds more than some slices of the parameters of all.
     """
     network = new_network(shares, places, size, seed)
     expected = np.log(noise * shares).astype(np.float32)
     group_expected = np.log(noise * np.add.reduceat(shares, network.starts[:-1])).astype(np.float32)
+    width = 2 * size
+
+    def sliced(rows: np.ndarray, weights: np.ndarray, changes: np.ndarray, number: str) -> Iterator[pa.RecordBatch]:
+        bounds = np.flatnonzero(np.diff(rows // slice_rows, prepend=-1, append=-1))
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            yield pa.RecordBatch.from_pydict({
+                "slice": [int(rows[start]) // slice_rows], "rows": [rows[start:end].astype("<u4").tobytes()],
+                "weights": [weights[start:end].astype("<f8").tobytes()], "changes": [changes[start:end].astype(number).tobytes()]})
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, random, seen = Network(Parameters(*(v.copy() for v in network.values)), network.starts), np.random.default_rng(seed), 0
+        own, random = Network(Parameters(*(v.copy() for v in network.values)), network.starts), np.random.default_rng(seed)
         squares, reached = Parameters(*map(np.zeros_like, own.values)), np.cumsum(shares)
+        seen = np.zeros(len(shares))
         for part in batches:
             for at in range(0, part.num_rows, 64):
                 before, after = in_context([as_words(text) for text in part.column(0)[at:at + 64]], places, len(shares))
@@ -212,29 +247,32 @@ def train(texts: DataFrame, shares: np.ndarray, places: int, size: int, seed: in
                     rows = order[k:k + batch]
                     drawn = np.searchsorted(reached[:-1], random.random(noise), "right")
                     train_step(own, squares, before[rows], after[rows], drawn, expected, group_expected, rate)
-                seen += len(after)
-        if seen:
-            changes = np.concatenate([(new - old).ravel() for new, old in zip(own.values, network.values)]).astype("<f2")
-            for k in range(0, len(changes), slice_size):
-                yield pa.RecordBatch.from_pydict({"slice": [k // slice_size], "weight": [float(seen)], "changes": [changes[k:k + slice_size].tobytes()]})
+                seen += np.bincount(after, minlength=len(shares))
+        if seen.any():
+            changes = as_rows(own.values) - as_rows(network.values)
+            weights = np.concatenate([seen, np.full(len(changes) - len(seen), seen.sum())])
+            rows = np.flatnonzero(weights)
+            yield from sliced(rows, weights[rows], changes[rows], "<f2")
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, list] = {}
+        totals: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for part in batches:
-            for k, weight, changes in zip(*(column.to_pylist() for column in part.columns)):
-                total = totals.setdefault(k, [0.0, 0.0])
-                total[0] += weight
-                total[1] += weight * np.frombuffer(changes, "<f2").astype(float)
+            for k, rows, weights, changes in zip(*(column.to_pylist() for column in part.columns)):
+                weight, total = totals.setdefault(k, (np.zeros(slice_rows), np.zeros((slice_rows, width))))
+                at, weights = np.frombuffer(rows, "<u4") % slice_rows, np.frombuffer(weights, "<f8")
+                weight[at] += weights
+                total[at] += weights[:, None] * np.frombuffer(changes, "<f2").reshape(-1, width)
         for k, (weight, total) in totals.items():
-            yield pa.RecordBatch.from_pydict({"slice": [k], "changes": [(total / weight).astype("<f4").tobytes()]})
+            at = np.flatnonzero(weight)
+            yield from sliced(at + k * slice_rows, weight[at], total[at] / weight[at, None], "<f4")
 
+    schema = "slice long, rows binary, weights binary, changes binary"
     for _ in range(rounds):
-        learned = texts.select("words").mapInArrow(learn, "slice long, weight double, changes binary")
-        means = learned.repartition("slice").mapInArrow(average, "slice long, changes binary").collect()
-        if means:
-            changes = np.concatenate([np.frombuffer(row.changes, "<f4") for row in sorted(means)])
-            parts = np.split(changes, np.cumsum([v.size for v in network.values])[:-1])
-            network = Network(Parameters(*(v + part.reshape(v.shape) for v, part in zip(network.values, parts))), network.starts)
+        learned = texts.select("words").mapInArrow(learn, schema)
+        values = as_rows(network.values)
+        for mean in learned.repartition("slice").mapInArrow(average, schema).collect():
+            values[np.frombuffer(mean.rows, "<u4")] += np.frombuffer(mean.changes, "<f4").reshape(-1, width)
+        network = Network(from_rows(values, network.values), network.starts)
     return network
 
 

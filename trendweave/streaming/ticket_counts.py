@@ -1,31 +1,25 @@
 """Monthly new-ticket counts kept current from a stream of ticket exports.
 
 A ticket counts once, in the group (country, tag, region, month) of its latest export, however late that
-arrives. The stream's state holds each ticket's group; an export that moves a ticket takes one from its old
-group and adds one to the new. Each micro-batch appends its summed changes under its number, and the counts
-are the sums of all changes. After a stop Spark repeats the last micro-batch from the same state, so a batch
-written twice has the same rows twice, of which readers take one.
+arrives. The stream's aggregation state holds each ticket's exports by load time, group and arrival; an
+export that moves a ticket takes one from its old group and adds one to the new. Each micro-batch appends
+its summed changes under its number, and the counts are the sums of all changes. After a stop Spark repeats
+the last micro-batch from the same state, so a batch written twice has the same rows twice, of which readers
+take one.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trendweave.functions.calendar import month_start
 from trendweave.operators.tickets import current_tickets
 from trendweave.streaming.upsert import read_changes, start_changes
 
 GROUP = ["country", "tag_id", "region_code", "month"]
-GROUP_SCHEMA = "country string, tag_id bigint, region_code string, month date"
-CHANGE_SCHEMA = f"{GROUP_SCHEMA}, change bigint, batch bigint"
+CHANGE_SCHEMA = "country string, tag_id bigint, region_code string, month date, change bigint, batch bigint"
 
 
 def with_group(tickets: DataFrame, regions: DataFrame) -> DataFrame:
@@ -34,39 +28,20 @@ def with_group(tickets: DataFrame, regions: DataFrame) -> DataFrame:
             .withColumn("month", month_start("status_new_at")))
 
 
-def move_tickets(key: tuple, exports: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counts when exports of neighbouring tickets arrive; the state is each ticket's group and load time."""
-    held = json.loads(state.get[0]) if state.exists else {}
-    moves: Counter[str] = Counter()
-    for part in exports:
-        for ticket, group, loaded in zip(part["ticket"], part["group"], part["loaded"]):
-            old = held.get(ticket)
-            if old is None or loaded > old[1]:
-                moves[group] += 1
-                if old is not None:
-                    moves[old[0]] -= 1
-                held[ticket] = (group, loaded)
-    state.update((json.dumps(held),))
-    yield pd.DataFrame(moves.items(), columns=["group", "change"])
-
-
-def count_tickets(exports: DataFrame, regions: DataFrame, path: str, tickets_per_state: int = 100) -> StreamingQuery:
-    """Apply a stream of exports to the counts in ``path``; a later call goes on where the last one stopped.
-
-    ``tickets_per_state`` consecutive ticket ids share an entry of the state, as a Python call per ticket is slow;
-    it must stay the same between calls.
-    """
-    # Groups pass through Python as JSON text, which keeps nulls and large ids as they are.
-    tickets = with_group(exports, regions).select(
-        F.expr(f"ticket_id div {tickets_per_state}").alias("neighbours"), F.coalesce(F.col("ticket_id").cast("string"), F.lit("")).alias("ticket"),
-        F.to_json(F.struct(*GROUP)).alias("group"), F.coalesce(F.unix_micros("loaded_at"), F.lit(-2**63)).alias("loaded"))
-    moves = tickets.groupBy("neighbours").applyInPandasWithState(move_tickets, "group string, change long", "tickets string", "update",
-                                                                GroupStateTimeout.NoTimeout)
+def count_tickets(exports: DataFrame, regions: DataFrame, path: str) -> StreamingQuery:
+    """Apply a stream of exports to the counts in ``path``; a later call goes on where the last one stopped."""
+    # Within a micro-batch the current time is one value, which Spark logs and uses again when it repeats the batch.
+    tickets = with_group(exports, regions).withColumn("arrived", F.current_timestamp())
+    export = F.struct("loaded_at", F.struct(*GROUP).alias("group"), "arrived")
+    held = tickets.groupBy("ticket_id").agg(F.collect_set(export).alias("exports")).withColumn("now", F.current_timestamp())
+    moves = held.select(F.array_max("exports")["group"].alias("new"),
+                        F.array_max(F.filter("exports", lambda e: e["arrived"] != F.col("now")))["group"].alias("old"))
+    moves = moves.where(~F.col("new").eqNullSafe(F.col("old"))).select(F.inline(F.array(
+        F.struct(F.col("new").alias("group"), F.lit(1).alias("change")), F.struct(F.col("old").alias("group"), F.lit(-1).alias("change")))))
 
     def write(batch: DataFrame, number: int) -> None:
-        sums = batch.groupBy("group").agg(F.sum("change").alias("change")).where("change != 0")
-        (sums.select(F.from_json("group", GROUP_SCHEMA).alias("g"), "change", F.lit(number).cast("long").alias("batch"))
-         .select("g.*", "change", "batch").write.mode("append").parquet(f"{path}/changes"))
+        sums = batch.where("group is not null").groupBy("group").agg(F.sum("change").alias("change")).where("change != 0")
+        sums.select("group.*", "change", F.lit(number).cast("long").alias("batch")).write.mode("append").parquet(f"{path}/changes")
 
     return start_changes(moves, path, write)
 

@@ -78,3 +78,15 @@ def test_the_greater_load_time_wins_within_and_across_batches(spark):
         deliver(spark.createDataFrame(part, TICKET_SCHEMA), folder, name)
         upsert_tickets(export_stream(spark, f"{folder}/exports"), f"{folder}/tickets").awaitTermination()
     assert {r.ticket_id: r.fields for r in read_tickets(spark, f"{folder}/tickets").collect()} == {1: "new", 2: None, 3: "x"}
+
+
+def test_state_of_both_streams_is_kept_on_disk(spark):
+    regions = spark.createDataFrame([(7, "QV-A")], "locality_id long, region_code string")
+    folder = scratch_path(spark, "state")
+    deliver(spark.createDataFrame([(1, DAYS[0], 5, 7, None, "QV", DAYS[0])], TICKET_SCHEMA), folder, "a")
+    exports = export_stream(spark, f"{folder}/exports")
+    for stream in (upsert_tickets(exports, f"{folder}/tickets"), count_tickets(exports, regions, f"{folder}/counts")):
+        stream.awaitTermination()
+        state = stream.lastProgress.stateOperators[0]
+        assert state.numRowsTotal == 1 and any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert "RocksDB" not in (spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "")

@@ -229,3 +229,12 @@ def test_keep_max_keeps_ties_and_groups_null_keys(spark):
                                 (None, None, 4), ("b", "x", None)], "k string, g string, t int")
     got = sorted((tuple(r) for r in keep_max(df, ["k", "g"], "t").collect()), key=str)
     assert got == sorted([("a", "x", 3), ("a", "x", 3), ("a", None, 5), (None, None, 4)], key=str)
+
+
+def test_ingest_spreads_series_before_it_drops_repeats(spark):
+    series = spark.createDataFrame([("a ", "QV", "QV-A", "2020-01-05", 5.0, False, "2020-02-01"), ("a", "QV", "QV-A", "2020-01-05", 5.0, False, "2020-02-01")],
+                                   "keyword string, country string, geo_code string, date string, value double, is_partial boolean, fetched_at string")
+    clean, _ = interest.ingest_interest_series(series)
+    assert clean.count() == 1
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("[first("):plan.index("[partial_first(")]

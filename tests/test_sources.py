@@ -41,3 +41,10 @@ def test_separator_is_rewritten_and_values_stay(spark, tmp_path):
     files.fix_separator(spark, str(tmp_path / "semicolons.csv"), str(tmp_path / "fixed"), ["TAG", "REGION", "Score"])
     found = files.read_report_text(spark, str(tmp_path / "fixed"), ["TAG", "REGION", "Score"]).collect()
     assert [tuple(r) for r in found] == [("a, b", "Nord", "1,5"), ("c", None, "2")]
+
+
+def test_series_files_are_opened_once(spark, tmp_path):
+    (tmp_path / "Time_QV_QV-A_[tea].csv").write_text("date,tea,isPartial\n2020-01-05,7,False\n")
+    series = series_files.scan_keyword_series(spark, str(tmp_path))
+    assert [tuple(r)[:3] + (r.value,) for r in series.collect()] == [("tea", "QV", "QV-A", 7.0)]
+    assert not any(name.endswith(".csv") for name in series.inputFiles())

@@ -2,7 +2,7 @@
 differ between files (per-keyword series, per-tag series, wide comparison files).
 
 A multi-file CSV scan would apply one header to every file by position, which
-silently mislabels columns. Instead all files are read as text lines in one
+silently mislabels columns. Instead all files are read once as text lines in a
 parallel scan; each file's first line is its header, and every cell is matched
 to the name in its own file's header. Keys are parsed from the decoded file name.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendweave.session import stored
+
 
 def decoded_file_name(path: Column) -> Column:
     """File name of a ``_metadata.file_path`` URI with percent-escapes decoded ('+' kept)."""
@@ -32,6 +34,7 @@ def read_csv_cells(spark: SparkSession, folder: str, glob: str | None = None, se
              .select(F.col("value").alias("line"), decoded_file_name(F.col("_metadata.file_path")).alias("file"),
                      F.monotonically_increasing_id().alias("line_id"))
              .where(F.length(F.regexp_replace("line", r"\s", "")) > 0))
+    lines = stored(lines, "csv-lines")  # opening many small files costs more than reading them, so each is opened once
     first = lines.groupBy("file").agg(F.min("line_id").alias("header_id"))
     widest = lines.join(first, (lines.file == first.file) & (lines.line_id == first.header_id), "left_semi") \
         .select(F.coalesce(F.max(F.size(F.split("line", sep))), F.lit(0))).first()[0]

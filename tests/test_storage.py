@@ -84,3 +84,9 @@ def test_spec_lines_keep_categories_sharing_a_name_apart(spark):
                                       "keyword string, keyword_pos int")
     lines = sorted(r[0] for r in documents.comparison_spec_lines(df, by=["category_id"]).collect())
     assert lines == ['{"Cuisine":{"A":["a1"]}}', '{"Cuisine":{"B":["b1"],"C":["c1"]}}']
+
+
+def test_option_shared_by_categories_of_one_name_keeps_all_keywords(spark):
+    spec = spark.createDataFrame([("Music", "jazz", 0, "jazz band", 0), ("Music", "rock", 1, "rock band", 0), ("Music", "rock", 2, "guitarist", 0)],
+                                 "category string, option string, option_pos int, keyword string, keyword_pos int")
+    assert [r[0] for r in documents.comparison_spec_lines(spec).collect()] == ['{"Music":{"jazz":["jazz band"],"rock":["rock band","guitarist"]}}']

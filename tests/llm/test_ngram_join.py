@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -73,3 +74,15 @@ def test_one_row_stays_where_ids_repeat_or_are_null(documents):
 def test_a_recall_out_of_reach_is_an_error():
     with pytest.raises(ValueError):
         choose_bands(0.03, 0.999)
+
+
+def test_ngrams_are_shuffled_to_their_place_and_to_their_block_only(spark, capsys):
+    candidates = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")
+    signed = spark.createDataFrame([(1, 8, b"12345678"), (2, 8, b"12345678")], "row long, gram_bytes int, grams binary")
+    classes = spark.createDataFrame([(1, 1), (2, 1)], "row long, class_size long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ngram_join._compare(candidates, signed, classes, 0.8).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"\) Exchange\nInput [^\n]*\bgrams#", capsys.readouterr().out)) == 2

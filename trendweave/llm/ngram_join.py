@@ -133,7 +133,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     signed = docs.select(F.col(id_col).alias("id"), text_bytes(text_col)).mapInArrow(
         sign, f"id {id_type}, set_key binary, keys array<long>, grams binary")
     # The n-grams take more room than the texts and are only needed until the links are known.
-    with stored_for_now(signed.withColumn("row", F.monotonically_increasing_id()), "signatures") as signed:
+    signed = signed.withColumns({"row": F.monotonically_increasing_id(), "gram_bytes": F.length("grams")})
+    with stored_for_now(signed, "signatures") as signed:
         rows_of_sets = stored(signed.select("id", "set_key"), "rows-of-sets")
         classes = stored(signed.where("set_key is not null").groupBy("set_key").agg(
             F.min("row").alias("row"), F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size")), "classes")
@@ -156,11 +157,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def _compare(candidates: DataFrame, signed: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """(row, copies, root): links of each class within one pair of blocks of its candidate group."""
-    members = candidates.withColumnRenamed("node", "row").join(signed.select("row", "grams"), "row")
-    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum(F.length("grams")) / BLOCK_BYTES)).cast("int")
-    sizes = candidates.withColumnRenamed("node", "row").join(signed.select("row", "grams"), "row").groupBy("component").agg(blocks.alias("blocks"))
-    members = (members.join(sizes, "component").join(classes.select("row", "class_size"), "row")
-               .withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")))
+    candidates = candidates.withColumnRenamed("node", "row")
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("gram_bytes") / BLOCK_BYTES)).cast("int")
+    # The n-grams are by far the widest column: every class gets its place first, then they join once.
+    sizes = candidates.join(signed.select("row", "gram_bytes"), "row").groupBy("component").agg(blocks.alias("blocks"))
+    placed = (candidates.join(sizes, "component").join(classes.select("row", "class_size"), "row")
+              .withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")))
+    members = signed.select("row", "grams").join(candidates.select("row"), "row", "left_semi").join(placed, "row")
     paired = (members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                       "block", "row", "class_size", "grams")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trendweave.llm.bilinear_lm import ENDING_CLASSES, Vocabulary, as_rows, from_rows, new_network, score_texts
+from trendweave.llm.bilinear_lm import ENDING_CLASSES, Vocabulary, _contrast, _log_shares, as_rows, from_rows, new_network, score_texts
 
 
 def corpus():
@@ -42,6 +42,22 @@ def test_probabilities_are_normalised():
     assert vocabulary.size == 3 + ENDING_CLASSES and np.allclose(sum(every), 1, atol=1e-5)
 
 
+def test_probabilities_of_scores_beyond_the_range_of_their_powers():
+    predicted, target = np.array([[200.0], [-200.0], [1.0]], np.float32), np.array([[1.0], [2.0]], np.float32)
+    assert _log_shares(predicted, target, np.zeros(2, np.float32), np.array([0, 0, 1])) == pytest.approx([-200, 0, -math.log(1 + math.exp(-1))])
+
+
+def test_noise_counts_as_often_as_it_is_drawn():
+    random = np.random.default_rng(1)
+    target, predicted = random.normal(size=(4, 2)).astype(np.float32), random.normal(size=(3, 2)).astype(np.float32)
+    expected, after = np.full(4, -1, np.float32), np.array([0, 1, 1])
+    step = lambda noise: _contrast(target, np.zeros(4, np.float32), predicted, after, np.array(noise), expected)
+    none, once, twice = (step(noise) for noise in ([3], [2, 3], [2, 3, 2]))
+    assert np.allclose(twice[0] - once[0], once[0] - none[0], atol=1e-6)
+    sums = [[np.sum(part[at == 2], axis=0) for part in parts] for _, at, *parts in (once, twice)]
+    assert all(np.allclose(2 * a, b, atol=1e-6) for a, b in zip(*sums))
+
+
 def test_context_tells_apart_words_beyond_the_most_frequent(documents):
     # Made-up words: each opener is followed by its own closer, and all openers, like all closers, end alike.
     random.seed(6)

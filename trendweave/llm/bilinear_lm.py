@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -37,14 +38,23 @@ class Parameters(NamedTuple):
     place: np.ndarray
 
 
-def _log_shares(predicted: np.ndarray, target: np.ndarray, bias: np.ndarray, picked: np.ndarray, most_rows: int = 2048) -> np.ndarray:
+def _log_shares(predicted: np.ndarray, target: np.ndarray, bias: np.ndarray, picked: np.ndarray, most_rows: int = 512) -> np.ndarray:
     """Natural logarithm of each picked target's probability, normalised over all given targets."""
     logs = np.empty(len(picked), np.float32)
+    ones = np.ones(len(target), np.float32)
     for k in range(0, len(picked), most_rows):
-        scores = predicted[k:k + most_rows] @ target.T + bias
-        scores -= scores.max(axis=1)[:, None]
+        scores = predicted[k:k + most_rows] @ target.T
+        scores += bias
         own = scores[np.arange(len(scores)), picked[k:k + most_rows]]
-        logs[k:k + most_rows] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        with np.errstate(over="ignore", divide="ignore"):
+            totals = np.log(np.exp(scores, out=scores) @ ones)
+        # Scores are rarely too large or too small for their powers; only then are they taken relative to the largest.
+        far = np.flatnonzero(~np.isfinite(totals))
+        if len(far):
+            scores = predicted[k + far] @ target.T + bias
+            largest = scores.max(axis=1)
+            totals[far] = largest + np.log(np.exp(scores - largest[:, None]).sum(axis=1))
+        logs[k:k + most_rows] = own - totals
     return logs
 
 
@@ -57,7 +67,7 @@ class Network:
 
     def predict(self, before: np.ndarray) -> np.ndarray:
         """The vectors that contexts, given as rows of words, predict for the next word."""
-        return sum(self.values.context[column] * place for place, column in zip(self.values.place, before.T))
+        return sum(self.values.context.take(column, axis=0) * place for place, column in zip(self.values.place, before.T))
 
     def log_probabilities(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Natural logarithm of each next word's probability: its group's, and its own within the group."""
@@ -65,9 +75,10 @@ class Network:
         logs = _log_shares(predicted, net.group_target, net.group_bias, groups)
         order = np.argsort(groups, kind="stable")
         bounds = np.searchsorted(groups[order], np.arange(len(self.starts)))
+        predicted, after = predicted.take(order, axis=0), after[order]
         for k in np.flatnonzero((np.diff(bounds) > 0) & (self.sizes > 1)):
-            rows, words = order[bounds[k]:bounds[k + 1]], slice(self.starts[k], self.starts[k + 1])
-            logs[rows] += _log_shares(predicted[rows], net.target[words], net.bias[words], after[rows] - self.starts[k])
+            rows, words = slice(bounds[k], bounds[k + 1]), slice(self.starts[k], self.starts[k + 1])
+            logs[order[rows]] += _log_shares(predicted[rows], net.target[words], net.bias[words], after[rows] - self.starts[k])
         return logs
 
 
@@ -88,15 +99,24 @@ def new_network(shares: np.ndarray, places: int, size: int, seed: int) -> Networ
                               vectors(len(groups), size), np.log(groups).astype(np.float32), np.ones((places, size), np.float32) / places), starts)
 
 
-def _descend(value: np.ndarray, square: np.ndarray, at: np.ndarray, steps: np.ndarray, rate: float) -> None:
-    """Move the rows ``at`` against the sums of their steps, each number at its own adaptive rate."""
+def _descend(at: np.ndarray, rate: float, *moves: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
+    """Move the rows ``at`` of each (value, square, steps) against the sums of their steps, each number at its own adaptive rate."""
     order = np.argsort(at)
-    at = at[order]
+    at = at.take(order)
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-    rows, step = at[first], np.add.reduceat(steps[order], first, axis=0)
-    squares = square[rows] + step * step
-    square[rows] = squares
-    value[rows] -= rate * step / np.sqrt(squares + 1e-8)
+    rows = at.take(first)
+    for value, square, steps in moves:
+        steps = steps.take(order, axis=0)
+        # Numbers are added in pairs where they can be, as complex ones, which takes half the time.
+        paired = steps.ndim == 2 and steps.shape[1] % 2 == 0
+        step = np.add.reduceat(steps.view(np.complex64) if paired else steps, first, axis=0).view(np.float32)
+        squares = square.take(rows, axis=0)
+        squares += step * step
+        square[rows] = squares
+        squares += np.float32(1e-8)
+        step /= np.sqrt(squares, out=squares)
+        step *= np.float32(rate)
+        value[rows] = value.take(rows, axis=0) - step
 
 
 def _contrast(target: np.ndarray, bias: np.ndarray, predicted: np.ndarray, after: np.ndarray, noise: np.ndarray,
@@ -105,16 +125,19 @@ def _contrast(target: np.ndarray, bias: np.ndarray, predicted: np.ndarray, after
 
     ``expected`` has the logarithm of how often each target is expected among the noise.
     """
-    right, wrong = target[after], target[noise]
-    true = 1 / (1 + np.exp(expected[after] - bias[after] - np.einsum("td,td->t", predicted, right))) - 1
-    # The odds of every row and noise target are the largest array here, so they are worked out in place.
+    noise, times = np.unique(noise, return_counts=True)
+    right, wrong = target.take(after, axis=0), target.take(noise, axis=0)
+    true = 1 / (1 + np.exp(expected.take(after) - bias.take(after) - np.einsum("td,td->t", predicted, right))) - 1
+    # The odds of every row and noise target, times how often it was drawn, are the largest array here, so they are worked out in place.
     false = predicted @ -wrong.T
     false += expected[noise] - bias[noise]
     np.exp(false, out=false)
     false += 1
-    np.reciprocal(false, out=false)
+    np.divide(times.astype(np.float32), false, out=false)
+    pull = false @ wrong
+    pull += true[:, None] * right
     steps = np.concatenate([true[:, None] * predicted, false.T @ predicted])
-    return true[:, None] * right + false @ wrong, np.concatenate([after, noise]), steps, np.concatenate([true, false.sum(axis=0)])
+    return pull, np.concatenate([after, noise]), steps, np.concatenate([true, np.ones(len(after), np.float32) @ false])
 
 
 def train_step(network: Network, squares: Parameters, before: np.ndarray, after: np.ndarray, noise: np.ndarray, expected: np.ndarray,
@@ -124,19 +147,20 @@ def train_step(network: Network, squares: Parameters, before: np.ndarray, after:
     Words are told from noise of all groups, which also gives their shares within a group.
     """
     net, count = network.values, np.float32(len(after))
-    predicted = network.predict(before)
+    contexts = [net.context.take(column, axis=0) for column in before.T]
+    predicted = sum(context * place for context, place in zip(contexts, net.place))
     pull, at, steps, biases = _contrast(net.target, net.bias, predicted, after, noise, expected)
     group_pull, group_at, group_steps, group_biases = _contrast(
-        net.group_target, net.group_bias, predicted, network.group[after], network.group[noise], group_expected)
-    pull = (pull + group_pull) / count
-    place_steps = np.stack([np.einsum("td,td->d", pull, net.context[column]) for column in before.T])
-    context_steps = (pull * net.place[:, None]).reshape(-1, pull.shape[1])
-    _descend(net.context, squares.context, before.T.ravel(), context_steps, rate)
-    _descend(net.target, squares.target, at, steps / count, rate)
-    _descend(net.bias, squares.bias, at, biases / count, rate)
-    _descend(net.group_target, squares.group_target, group_at, group_steps / count, rate)
-    _descend(net.group_bias, squares.group_bias, group_at, group_biases / count, rate)
-    _descend(net.place, squares.place, np.arange(len(net.place)), place_steps, rate)
+        net.group_target, net.group_bias, predicted, network.group.take(after), network.group.take(noise), group_expected)
+    pull += group_pull
+    pull /= count
+    place_steps = np.stack([np.einsum("td,td->d", pull, context) for context in contexts])
+    context_steps = np.concatenate([pull * place for place in net.place])
+    _descend(before.T.ravel(), rate, (net.context, squares.context, context_steps))
+    _descend(at, rate, (net.target, squares.target, steps / count), (net.bias, squares.bias, biases / count))
+    _descend(group_at, rate, (net.group_target, squares.group_target, group_steps / count),
+             (net.group_bias, squares.group_bias, group_biases / count))
+    _descend(np.arange(len(net.place)), rate, (net.place, squares.place, place_steps))
 
 
 def in_context(texts: list[np.ndarray], places: int, outside: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,8 +183,7 @@ class Vocabulary:
     def encode(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
         """The number of every token, and the words that are not frequent."""
         words = [*text.lower().split(), END]
-        get = self.index.get
-        at = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
+        at = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
         rare = np.flatnonzero(at < 0)
         others = [words[k] for k in rare]
         at[rare] = [self.own + ending_class(w) for w in others]
